@@ -118,11 +118,13 @@ def encode(df: DataFrame, specs: list[tuple[str, Dictionary, str]], on_unknown:
         for _, dictionary, out in specs:
             df = df.withColumn(out, F.coalesce(F.col(out), F.lit(dictionary.size)))
     else:
+        # The check is a filter predicate, so it runs even when a later projection or a
+        # count prunes the index columns away.
         for column, _, out in specs:
             message = F.concat(
                 F.lit(f"unknown or null {column}: "), F.coalesce(F.col(column), F.lit("<null>"))
             )
-            df = df.withColumn(out, F.when(F.col(out).isNull(), F.raise_error(message)).otherwise(F.col(out)))
+            df = df.where(F.when(F.col(out).isNull(), F.raise_error(message)).otherwise(F.lit(True)))
     return df
 
 

@@ -75,11 +75,15 @@ def per_user_metrics(df: DataFrame, k: int, ranked: str = "predicted", relevant:
     )
 
 
-def summarize(per_user: DataFrame, keys: tuple[str, ...] = ("model_name",)) -> DataFrame:
-    """``n_users, precision_at_k, mean_average_precision`` per key: unweighted means."""
+def summarize(per_user: DataFrame, k: int, keys: tuple[str, ...] = ("model_name",)) -> DataFrame:
+    """``n_users, precision_at_k, mean_average_precision`` per key: unweighted means.
+
+    Mean precision is computed as total hits over ``k`` times the number of users, one
+    exact division instead of a sum of rounded fractions.
+    """
     return per_user.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_users"),
-        F.avg("precision_at_k").alias("precision_at_k"),
+        (F.sum("hits").cast("double") / (F.lit(float(k)) * F.count(F.lit(1)))).alias("precision_at_k"),
         F.avg("average_precision").alias("mean_average_precision"),
     )
 

@@ -37,6 +37,12 @@ SELECT user_id, rank, track_id, score FROM (
 ) WHERE rank <= 500
 """
 
+# Reference SQL: the top-k lists nested as one ordered array per listener.
+FACTOR_TOP_K_SQL = f"""
+SELECT user_id, list({{'track_id': track_id, 'score': score}} ORDER BY rank) AS recommendations
+FROM ({TOP_K_SQL}) GROUP BY user_id
+"""
+
 # Reference SQL: the same lists without tracks the listener has in training plays.
 TOP_K_UNSEEN_SQL = """
 WITH u AS (

@@ -82,3 +82,38 @@ def publish(spark: SparkSession, df: DataFrame, location: str, mode: str = "erro
 def append(df: DataFrame, location: str, fmt: str = "parquet") -> None:
     """Append rows to a log-style table; each append lands as new files."""
     df.write.mode("append").format(fmt).save(location)
+
+
+def publish_folder(spark: SparkSession, tables: dict[str, DataFrame], location: str, mode: str = "error") -> bool:
+    """Write several tables as sub-folders of ``location`` and publish them together.
+
+    All tables are written under one staging folder that is renamed into place, so the
+    set appears complete or not at all.
+    """
+    if mode not in _MODES:
+        raise ValueError(f"unknown save mode {mode!r}; choose one of {_MODES}")
+    location = location.rstrip("/")
+    fs, target, jvm = _fs_and_path(spark, location)
+    exists = bool(fs.exists(target))
+    if exists and mode in ("error", "errorifexists"):
+        raise FileExistsError(f"{location} already exists; choose mode='overwrite' to replace it")
+    if exists and mode == "ignore":
+        return False
+    token = uuid.uuid4().hex[:12]
+    staging = f"{location}.__staging-{token}"
+    try:
+        for name, df in tables.items():
+            df.write.mode("error").parquet(f"{staging}/{name}")
+    except Exception:
+        _delete_own(spark, staging)
+        raise
+    fs.mkdirs(target.getParent())
+    replaced = None
+    if fs.exists(target):
+        replaced = f"{location}.__replaced-{token}"
+        fs.rename(target, jvm.org.apache.hadoop.fs.Path(replaced))
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
+        raise OSError(f"could not publish {staging} as {location}")
+    if replaced:
+        _delete_own(spark, replaced)
+    return True
