@@ -126,7 +126,7 @@ def _score_users(users: pa.Table, item: _ItemMatrix | None, k: int, exclude: str
     """Score one model's users against its items; return list columns per user."""
     n = users.num_rows
     feats = users.column("features").combine_chunks()
-    if item is None or len(item.ids) == 0:
+    if n == 0 or item is None or len(item.ids) == 0:
         offsets = np.zeros(n + 1, dtype=np.int32)
         items = pa.array([], type=item_type)
         scores = pa.array([], type=pa.float64())
@@ -265,14 +265,22 @@ def _top_k_blocked(users, items, k, user_col, item_col, exclude, block_elems) ->
     )
     schema = _output_schema(users, items, user_col, item_col)
     item_type = _arrow_type(items.schema[item_col].dataType)
+    user_fields = [
+        pa.field("model_name", pa.string()),
+        pa.field(user_col, _arrow_type(users.schema[user_col].dataType)),
+        pa.field("features", pa.list_(pa.float32())),
+    ]
+    if exclude:
+        user_fields.append(pa.field(exclude, pa.list_(item_type)))
+    user_schema = pa.schema(user_fields)
+    item_schema = pa.schema([pa.field(item_col, item_type), pa.field("features", pa.list_(pa.float32()))])
 
     def score(u: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
-        ut = pa.Table.from_pandas(u.drop(columns=["_block", "_bucket"]), preserve_index=False)
+        ut = pa.Table.from_pandas(u[user_schema.names], schema=user_schema, preserve_index=False)
         item = None
         if len(t):
-            tt = pa.Table.from_pandas(t, preserve_index=False)
-            item = _ItemMatrix(tt.column(item_col).combine_chunks().cast(item_type),
-                               tt.column("features").combine_chunks())
+            tt = pa.Table.from_pandas(t[item_schema.names], schema=item_schema, preserve_index=False)
+            item = _ItemMatrix(tt.column(item_col).combine_chunks(), tt.column("features").combine_chunks())
         batch = _score_users(ut, item, k, exclude, block_elems, user_col, item_type)
         return batch.to_pandas()
 
@@ -281,16 +289,14 @@ def _top_k_blocked(users, items, k, user_col, item_col, exclude, block_elems) ->
         .cogroup(items_rep.groupBy("model_name", "_bucket", "_block"))
         .applyInPandas(score, schema)
     )
-    entries = partial.select(
-        "model_name", user_col, "n_candidates",
-        F.explode_outer(F.arrays_zip(F.col("items").alias("item"), F.col("scores").alias("score"))).alias("e"),
+    zipped = F.arrays_zip(F.col("items").alias("item"), F.col("scores").alias("score"))
+    entries = F.transform(
+        zipped, lambda e: F.struct((-e["score"]).alias("neg"), e["item"].alias("item"), e["score"].alias("score"))
     )
-    merged = entries.groupBy("model_name", user_col).agg(
+    # Each user has one partial list of at most k entries per item block.
+    merged = partial.groupBy("model_name", user_col).agg(
         F.sum("n_candidates").cast("int").alias("n_candidates"),
-        F.collect_list(
-            F.when(F.col("e").isNotNull(), F.struct((-F.col("e.score")).alias("neg"), F.col("e.item").alias("item"),
-                                                    F.col("e.score").alias("score")))
-        ).alias("entries"),
+        F.flatten(F.collect_list(entries)).alias("entries"),
     )
     best = F.slice(F.array_sort("entries"), 1, k)
     return merged.select(
