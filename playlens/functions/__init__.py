@@ -7,6 +7,7 @@ from playlens.functions.columns import (
     log_weight,
     md5_bucket,
     model_name_for,
+    parse_model_name,
     rank_of,
     reg_param_of,
     variant_of,
@@ -20,6 +21,7 @@ __all__ = [
     "log_weight",
     "md5_bucket",
     "model_name_for",
+    "parse_model_name",
     "rank_of",
     "reg_param_of",
     "shortest_decimal",

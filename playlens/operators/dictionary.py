@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators.lookup import DEFAULT_HOT_ROWS, estimated_bytes, lookup_join
+from playlens.operators.lookup import DEFAULT_HOT_ROWS, lookup_join
 from playlens.session import checkpoint_dir
 from playlens.sources.sinks import publish
 
@@ -146,6 +146,10 @@ def save_dictionary(dictionary: Dictionary, location: str, mode: str = "error")
 def load_dictionary(spark: SparkSession, location: str) -> Dictionary:
     """Load a saved dictionary from storage; its size statistics come from one scan."""
     table = spark.read.parquet(location).select("key", "idx", "n_rows")
-    size, est = estimated_bytes(table, "key", fixed_bytes_per_row=_ROW_BYTES)
-    total = table.agg(F.coalesce(F.sum("n_rows"), F.lit(0))).first()[0] if size else 0
-    return Dictionary(table, size, int(total), est)
+    row = table.agg(
+        F.count(F.lit(1)).alias("size"),
+        F.coalesce(F.sum(F.octet_length("key")), F.lit(0)).alias("key_bytes"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("total"),
+    ).first()
+    size = int(row["size"])
+    return Dictionary(table, size, int(row["total"]), int(row["key_bytes"]) + _ROW_BYTES * size)

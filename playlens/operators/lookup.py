@@ -90,14 +90,20 @@ def estimated_bytes(df: DataFrame, *string_cols: str, fixed_bytes_per_row: int =
     return int(row["n"]), int(row["b"])
 
 
-def vector_bytes(df: DataFrame, key: str, features: str = "features") -> int:
-    """Estimated size of a vector table: 4 bytes per float plus the keys."""
+def vector_stats(df: DataFrame, key: str, features: str = "features") -> tuple[int, int]:
+    """(estimated bytes, longest vector) of a vector table: 4 bytes per float plus keys."""
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.size(features)), F.lit(0)).alias("elems"),
+        F.coalesce(F.max(F.size(features)), F.lit(0)).alias("longest"),
         F.coalesce(F.sum(F.octet_length(key)), F.lit(0)).alias("key_bytes"),
     ).first()
-    return 4 * int(row["elems"]) + int(row["key_bytes"]) + 32 * int(row["n"])
+    return 4 * int(row["elems"]) + int(row["key_bytes"]) + 32 * int(row["n"]), int(row["longest"])
+
+
+def vector_bytes(df: DataFrame, key: str, features: str = "features") -> int:
+    """Estimated size of a vector table: 4 bytes per float plus the keys."""
+    return vector_stats(df, key, features)[0]
 
 
 def skew_join(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators.lookup import skew_join, vector_bytes
+from playlens.operators.lookup import skew_join, vector_stats
 from playlens.operators.topk import top_k
 from playlens.sources.tables import read_plays, read_table
 
@@ -93,6 +93,8 @@ def score_rows(pairs: DataFrame, users: DataFrame, tracks: DataFrame, *, per_mod
         t = t.drop("model_name")
     else:
         t_on = ["model_name", "track_id"]
-    joined = skew_join(pairs, u, ["user_id"], "inner", hot_key="user_id", small_bytes=vector_bytes(u, "user_id", "_uf"))
-    joined = skew_join(joined, t, t_on, "inner", hot_key="track_id", small_bytes=vector_bytes(t, "track_id", "_tf"))
-    return joined.withColumn("prediction", dot("_uf", "_tf")).drop("_uf", "_tf")
+    u_bytes, u_len = vector_stats(u, "user_id", "_uf")
+    t_bytes, t_len = vector_stats(t, "track_id", "_tf")
+    joined = skew_join(pairs, u, ["user_id"], "inner", hot_key="user_id", small_bytes=u_bytes)
+    joined = skew_join(joined, t, t_on, "inner", hot_key="track_id", small_bytes=t_bytes)
+    return joined.withColumn("prediction", dot("_uf", "_tf", max(u_len, t_len))).drop("_uf", "_tf")

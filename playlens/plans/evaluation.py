@@ -15,12 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlens.functions import shortest_decimal, variant_of
+from playlens.functions import parse_model_name, shortest_decimal, variant_of
 from playlens.operators.metrics import per_user_metrics, summarize, truth_sets
 from playlens.plans.common import DEFAULT_K, DEFAULT_MODEL, model_names, recommend
 from playlens.session import scratch_path
+from playlens.sources.run_log import RunLog
 from playlens.sources.sinks import append, path_exists, publish
-from playlens.sources.tables import read_plays
+from playlens.operators.prepare import flag_known_tracks
+from playlens.sources.tables import read_catalogue, read_plays
 
 
 def _per_user_sql(model_filter: str, split_table: str, k: int, unseen: bool = False) -> str:
@@ -279,8 +281,10 @@ def run_sweep(spark: SparkSession, root: str, out_dir: str, *, split: str = "val
     Each model's metrics row is appended to ``<out_dir>/metrics`` as soon as it is
     computed, and ``<out_dir>/report`` is re-rendered; models already present in the
     metrics table are skipped, so a restarted sweep evaluates exactly the rest.
+    ``eval_started`` and ``eval_finished`` events go to ``<out_dir>/_runs``.
     """
     metrics_path = f"{out_dir}/metrics"
+    log = RunLog(spark, f"{out_dir}/_runs")
     if models is None:
         models = [r["model_name"] for r in model_names(spark, root).orderBy("model_name").collect()]
     done: set[str] = set()
@@ -289,6 +293,8 @@ def run_sweep(spark: SparkSession, root: str, out_dir: str, *, split: str = "val
     for name in sorted(models):
         if name in done:
             continue
+        attempt = log.new_attempt()
+        log.log(attempt, parse_model_name(name), "eval_started", split=split)
         result = summarize(per_user_evaluation(spark, root, model=name, split=split, k=k,
                                                exclude_seen=exclude_seen, swapped=swapped), k)
         row = result.first()
@@ -299,6 +305,7 @@ def run_sweep(spark: SparkSession, root: str, out_dir: str, *, split: str = "val
         append(spark.createDataFrame([row], "model_name string, n_users bigint, precision_at_k double, "
                                             "mean_average_precision double"), metrics_path)
         write_report(spark, spark.read.parquet(metrics_path), f"{out_dir}/report", k)
+        log.log(attempt, parse_model_name(name), "eval_finished", split=split)
     if not path_exists(spark, metrics_path):
         return spark.createDataFrame([], "model_name string, n_users bigint, precision_at_k double, "
                                          "mean_average_precision double")
@@ -370,3 +377,68 @@ def metrics_report(spark: SparkSession, root: str, k: int = DEFAULT_K, out_dir:
     metrics = run_sweep(spark, root, out_dir, k=k)
     return report_lines(metrics, k)
 
+
+
+# Reference SQL: precision at 500 and MAP of the 500 most-played tracks for every listener.
+POPULARITY_BASELINE_SQL = """
+WITH pop AS (
+  SELECT track_id, count(*) AS n FROM plays_train
+  WHERE track_id IN (SELECT track_id FROM tracks) AND count >= 1 GROUP BY track_id
+), top AS (
+  SELECT track_id, row_number() OVER (ORDER BY n DESC, track_id) AS rank FROM pop QUALIFY rank <= 500
+), users AS (SELECT DISTINCT user_id FROM plays_validation),
+rel AS (SELECT DISTINCT user_id, track_id FROM plays_validation WHERE track_id IS NOT NULL),
+nrel AS (SELECT user_id, count(*) AS n_relevant FROM rel GROUP BY user_id),
+c AS (
+  SELECT rel.user_id, top.rank, row_number() OVER (PARTITION BY rel.user_id ORDER BY top.rank) AS cum
+  FROM rel JOIN top USING (track_id)
+), per AS (
+  SELECT u.user_id, count(c.rank) AS hits, coalesce(sum(c.cum / c.rank), 0) AS ap_sum,
+         coalesce(any_value(nrel.n_relevant), 0) AS n_relevant
+  FROM users u LEFT JOIN c USING (user_id) LEFT JOIN nrel USING (user_id) GROUP BY u.user_id
+)
+SELECT count(*) AS n_users, sum(hits) / (500 * count(*)) AS precision_at_k,
+       avg(CASE WHEN n_relevant > 0 THEN ap_sum / n_relevant ELSE 0 END) AS mean_average_precision
+FROM per
+"""
+
+
+def popularity_baseline(spark: SparkSession, root: str, k: int = DEFAULT_K) -> DataFrame:
+    """Precision at k and MAP of recommending every validation listener the ``k`` tracks
+    with the most usable training rows (ties by track id): the yardstick a factor model
+    has to beat.
+
+    The popular list is ``k`` rows (an ordered limit, never a full sort), joined to the
+    listeners' relevant pairs; per-listener precision sums run as a window per listener.
+    """
+    plays = flag_known_tracks(read_plays(spark, root, "train"), read_catalogue(spark, root))
+    popular = (
+        plays.where(F.col("_known_track") & (F.col("count") >= 1))
+        .groupBy("track_id").agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.desc("n"), F.asc("track_id")).limit(k)
+        .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("track_id"))))
+        .select("track_id", "rank")
+    )
+    validation = read_plays(spark, root, "validation")
+    relevant = validation.where(F.col("track_id").isNotNull()).select("user_id", "track_id").distinct()
+    n_relevant = relevant.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_relevant"))
+    hits = relevant.join(F.broadcast(popular), "track_id").withColumn(
+        "cum", F.row_number().over(Window.partitionBy("user_id").orderBy("rank"))
+    )
+    per_hit = hits.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("hits"), F.sum(F.col("cum") / F.col("rank")).alias("ap_sum")
+    )
+    per_user = (
+        validation.select("user_id").distinct()
+        .join(per_hit, "user_id", "left").join(n_relevant, "user_id", "left")
+        .select(
+            F.coalesce("hits", F.lit(0)).alias("hits"),
+            F.when(F.col("n_relevant") > 0, F.coalesce("ap_sum", F.lit(0.0)) / F.col("n_relevant"))
+            .otherwise(F.lit(0.0)).alias("average_precision"),
+        )
+    )
+    return per_user.agg(
+        F.count(F.lit(1)).alias("n_users"),
+        (F.sum("hits").cast("double") / (F.lit(float(k)) * F.count(F.lit(1)))).alias("precision_at_k"),
+        F.avg("average_precision").alias("mean_average_precision"),
+    )
