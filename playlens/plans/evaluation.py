@@ -194,6 +194,17 @@ FROM pick p LEFT JOIN test t USING (model_name)
 """
 
 
+# Reference SQL: the three report lines per model of the validation sweep.
+METRICS_REPORT_SQL = f"""
+WITH m AS ({VALIDATION_SWEEP_SQL})
+SELECT model_name, 1 AS line_no, 'Results for model ' || model_name AS line FROM m
+UNION ALL
+SELECT model_name, 2, 'Precision at {DEFAULT_K} : ' || precision_at_k::VARCHAR FROM m
+UNION ALL
+SELECT model_name, 3, 'Mean Average Precision: ' || mean_average_precision::VARCHAR FROM m
+"""
+
+
 def per_user_evaluation(spark: SparkSession, root: str, *, model: str | None = DEFAULT_MODEL,
                         split: str = "validation", k: int = DEFAULT_K, exclude_seen: bool = False,
                         swapped: bool = False) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import duckdb
 
@@ -28,7 +29,15 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+_TRAILING_NUMBER = re.compile(r"^(.*: )(-?[0-9][0-9.]*(?:e[+-]?[0-9]+)?)$")
+
+
 def _norm(value, places: int):
+    if isinstance(value, str):
+        match = _TRAILING_NUMBER.match(value)
+        if match:
+            return (match.group(1), round(float(match.group(2)), places) + 0.0)
+        return value
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"

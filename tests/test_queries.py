@@ -60,6 +60,7 @@ CASES = [
     (evaluation.test_shortlist_eval_v1, evaluation.TEST_SHORTLIST_EVAL_V1_SQL),
     (evaluation.best_model_per_variant, evaluation.BEST_MODEL_PER_VARIANT_SQL),
     (evaluation.popularity_baseline, evaluation.POPULARITY_BASELINE_SQL),
+    (evaluation.metrics_report, evaluation.METRICS_REPORT_SQL),
 ]
 
 
