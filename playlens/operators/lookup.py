@@ -3,9 +3,11 @@
 A lookup table (a dictionary, a catalogue key set, a factor table) is broadcast only
 when its estimated size is within the session's budget. Beyond that the join shuffles
 on the key, and keys whose expected row count on the big side exceeds ``hot_rows`` are
-split across several salt values: the big side draws a salt per row, the lookup side
-is replicated once per salt. A listener holding a third of all plays is then spread
-over many tasks instead of landing in one.
+split across several salt values: each big-side row takes a salt from a hash of its own
+columns, the lookup side is replicated once per salt. A listener holding a third of all
+plays is then spread over many tasks instead of landing in one, and because the salt is
+a function of the row, a task recomputed after an executor loss routes every row as
+before.
 """
 
 from __future__ import annotations
@@ -64,7 +66,7 @@ def lookup_join(
     tagged = tagged.withColumn(
         "_salt",
         F.when(F.col("_hot_salts").isNull(), F.lit(0)).otherwise(
-            F.floor(F.rand(seed) * F.col("_hot_salts")).cast("int")
+            F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in big.columns]), F.col("_hot_salts")).cast("int")
         ),
     ).drop("_hot_key", "_hot_salts")
     replicated = table.select(
@@ -115,14 +117,17 @@ def skew_join(
     hot_key: str,
     small_bytes: int,
     hot_rows: int = DEFAULT_HOT_ROWS,
+    max_hot_keys: int = 10_000,
     seed: int = 23,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``on`` without letting one hot key stall a task.
 
     ``small`` is broadcast when ``small_bytes`` is within budget. Otherwise the keys of
     ``hot_key`` holding more than ``hot_rows`` rows of ``big`` are found with one
-    partially aggregated count (its result is bounded by ``rows / hot_rows``), those
-    rows are spread over several salts and the matching ``small`` rows replicated.
+    partially aggregated count; at most the ``max_hot_keys`` hottest are kept (an
+    ordered limit, so the list that reaches the driver is bounded), their rows are
+    spread over several salts and the matching ``small`` rows replicated. Adaptive
+    execution's skew-join splitting covers whatever skew remains.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError("skew_join supports inner, left and left_semi joins")
@@ -134,14 +139,14 @@ def skew_join(
     hot = counts.where(F.col("_rows") > hot_rows).select(
         F.col(hot_key).alias("_hot"), F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_salts")
     )
-    hot_list = hot.collect()
+    hot_list = hot.orderBy(F.desc("_salts")).limit(max_hot_keys).collect()
     if not hot_list:
         return big.join(small, on, how)
     hot_df = spark.createDataFrame(hot_list, hot.schema)
     salted_big = (
         big.join(F.broadcast(hot_df), big[hot_key] == F.col("_hot"), "left")
         .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-            F.floor(F.rand(seed) * F.col("_salts")).cast("int")))
+            F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in big.columns]), F.col("_salts")).cast("int")))
         .drop("_hot", "_salts")
     )
     salted_small = (

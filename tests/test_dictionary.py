@@ -75,3 +75,21 @@ def test_decode_inverts_encode_and_roundtrip(spark):
     loaded = load_dictionary(spark, location)
     assert sorted(tuple(r) for r in loaded.table.collect()) == sorted(tuple(r) for r in d.table.collect())
     assert loaded.size == d.size
+
+
+def test_skew_join_salts_hot_keys(spark):
+    from playlens.operators.lookup import skew_join
+
+    big = spark.createDataFrame([("hot", i) for i in range(2000)] + [(f"k{i}", i) for i in range(50)],
+                                "user_id string, v long")
+    small = spark.createDataFrame([("hot", 1.0)] + [(f"k{i}", float(i)) for i in range(50)], "user_id string, w double")
+    plain = sorted(tuple(r) for r in big.join(small, "user_id").collect())
+    spark.conf.set("playlens.broadcastBytes", "0")
+    try:
+        salted = skew_join(big, small, ["user_id"], hot_key="user_id", small_bytes=10**9, hot_rows=100)
+        plan = salted._jdf.queryExecution().toString()
+        got = sorted(tuple(r) for r in salted.collect())
+    finally:
+        spark.conf.unset("playlens.broadcastBytes")
+    assert "_salt" in plan
+    assert got == plain
