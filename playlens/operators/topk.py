@@ -12,9 +12,10 @@ exactly (double products summed left to right, the same value a SQL ``aggregate`
 
 Two plans share that kernel:
 
-* **broadcast** (item vectors within the session's broadcast budget, checked by an
-  aggregate first): item matrices are shipped once to every executor and user rows are
-  scored where they lie, with no shuffle at all.
+* **broadcast** (item vectors within the session's broadcast budget, checked per model
+  by an aggregate first): item matrices are shipped once to every executor and user
+  rows are scored where they lie, with no shuffle at all. Models are packed into groups
+  that fit the budget together, one broadcast per group.
 * **blocked** (larger catalogues): items are hashed into blocks and users into buckets;
   each (bucket, block) co-group scores its users against its items and keeps a partial
   top k; a final aggregation merges at most ``k`` entries per block for each user.
@@ -202,12 +203,7 @@ def top_k(users: DataFrame, items: DataFrame, k: int, *, user_col: str = "user_i
     spark = users.sparkSession
     ship_package(spark)
     if plan == "auto":
-        size = items.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum(F.size("features")), F.lit(0)).alias("elems"),
-        ).first()
-        est = 8 * int(size["elems"]) + 48 * int(size["n"])
-        plan = "broadcast" if est <= broadcast_limit(spark) else "blocked"
+        return _top_k_packed(users, items, k, user_col, item_col, exclude, block_elems)
     if plan == "broadcast":
         return _top_k_broadcast(users, items, k, user_col, item_col, exclude, block_elems)
     if plan == "blocked":
@@ -215,6 +211,54 @@ def top_k(users: DataFrame, items: DataFrame, k: int, *, user_col: str = "user_i
     raise ValueError(f"unknown plan {plan!r}")
 
 
+def pack_models(sizes: dict[str, int], budget: int) -> tuple[list[list[str]], list[str]]:
+    """Group models so that each group's item matrices fit ``budget`` bytes (first fit
+    by decreasing size); models that alone exceed it are returned separately."""
+    groups: list[tuple[int, list[str]]] = []
+    oversized = []
+    for name, size in sorted(sizes.items(), key=lambda kv: (-kv[1], kv[0])):
+        if size > budget:
+            oversized.append(name)
+            continue
+        for i, (used, members) in enumerate(groups):
+            if used + size <= budget:
+                groups[i] = (used + size, members + [name])
+                break
+        else:
+            groups.append((size, [name]))
+    return [members for _, members in groups], oversized
+
+
+def _top_k_packed(users, items, k, user_col, item_col, exclude, block_elems) -> DataFrame:
+    """Broadcast plan per group of models whose item matrices fit the budget together;
+    blocked plan for any model too large to broadcast on its own."""
+    spark = users.sparkSession
+    per_model = items.groupBy("model_name").agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.size("features")), F.lit(0)).alias("elems")
+    ).collect()
+    sizes = {r["model_name"]: 8 * int(r["elems"]) + 48 * int(r["n"]) for r in per_model}
+    groups, oversized = pack_models(sizes, broadcast_limit(spark))
+    parts = []
+    if len(groups) == 1 and not oversized:
+        return _top_k_broadcast(users, items, k, user_col, item_col, exclude, block_elems)
+    for members in groups:
+        pick = F.col("model_name").isin(members)
+        parts.append(_top_k_broadcast(users.where(pick), items.where(pick), k, user_col, item_col, exclude,
+                                      block_elems))
+    if oversized:
+        pick = F.col("model_name").isin(oversized)
+        parts.append(_top_k_blocked(users.where(pick), items.where(pick), k, user_col, item_col, exclude,
+                                    block_elems))
+    # Users of a model without item vectors still get their (empty) list.
+    known = F.col("model_name").isin(list(sizes))
+    parts.append(_top_k_broadcast(users.where(~known), items.where(F.lit(False)), k, user_col, item_col,
+                                  exclude, block_elems))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def _top_k_broadcast(users, items, k, user_col, item_col, exclude, block_elems) -> DataFrame:
     spark = users.sparkSession
     table = items.toArrow()

@@ -89,3 +89,26 @@ def test_k_larger_than_catalogue(spark):
     rows = flatten(top_k(udf, idf, 500)).collect()
     assert [r["rank"] for r in rows] == [1, 2, 3]
     assert [r["score"] for r in rows] == sorted((r["score"] for r in rows), reverse=True)
+
+
+def test_models_are_packed_under_the_budget():
+    from playlens.operators.topk import pack_models
+
+    groups, oversized = pack_models({"a": 40, "b": 30, "c": 30, "d": 90, "e": 200}, 100)
+    assert oversized == ["e"]
+    assert sorted(sorted(g) for g in groups) == [["a", "b", "c"], ["d"]]
+    assert all(sum({"a": 40, "b": 30, "c": 30, "d": 90}[m] for m in g) <= 100 for g in groups)
+
+
+def test_packed_plan_matches_single_broadcast(spark):
+    items, users = _data(13)
+    idf = spark.createDataFrame(items, ITEM_SCHEMA)
+    udf = spark.createDataFrame(users, USER_SCHEMA)
+    whole = {(r["model_name"], r["user_id"]): list(r["items"]) for r in top_k(udf, idf, 6, plan="broadcast").collect()}
+    # A budget between the two models' sizes forces one group each plus the blocked plan.
+    spark.conf.set("playlens.broadcastBytes", "1000")
+    try:
+        packed = {(r["model_name"], r["user_id"]): list(r["items"]) for r in top_k(udf, idf, 6).collect()}
+    finally:
+        spark.conf.unset("playlens.broadcastBytes")
+    assert packed == whole
