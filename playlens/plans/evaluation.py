@@ -3,8 +3,8 @@
 Each evaluated listener (a held-out listener with a vector of the model) gets the
 model's top-k list; the relevant set is the listener's distinct held-out tracks,
 whatever the count. Precision at k divides hits by k; average precision divides by the
-size of the relevant set. The first evaluator of the original study swapped the roles
-(its relevant-set list ranked against the top-k set); ``swapped=True`` reproduces it.
+size of the relevant set. The set-based ("v1") evaluation swaps the roles: the sorted
+relevant list is ranked against the unordered top-k set; ``swapped=True`` selects it.
 
 Sweeps persist every model's metrics as soon as that model is evaluated and re-render
 the text report, so a stopped sweep loses nothing and a restart skips finished models.
@@ -127,7 +127,7 @@ SELECT model_name, count(*) AS n_users, avg(average_precision) AS mean_average_p
 FROM ({_per_user_sql(_ONE_MODEL, "plays_validation", DEFAULT_K)}) GROUP BY model_name
 """
 
-# Reference SQL: the first evaluator's swapped-role metrics for one model.
+# Reference SQL: set-based swapped-role metrics for one model.
 SET_METRICS_SWAPPED_SQL = f"""
 SELECT model_name, count(*) AS n_users, sum(hits) / ({DEFAULT_K} * count(*)) AS precision_at_k,
        avg(average_precision) AS mean_average_precision
@@ -148,7 +148,7 @@ SELECT model_name, count(*) AS n_users, sum(hits) / ({DEFAULT_K} * count(*)) AS
 FROM ({_per_user_sql("TRUE", "plays_validation", DEFAULT_K, unseen=True)}) GROUP BY model_name
 """
 
-# Reference SQL: the first evaluator's swapped-role metrics for every model.
+# Reference SQL: set-based swapped-role metrics for every model.
 VALIDATION_SWEEP_V1_SQL = f"""
 SELECT model_name, count(*) AS n_users, sum(hits) / ({DEFAULT_K} * count(*)) AS precision_at_k,
        avg(average_precision) AS mean_average_precision
@@ -245,7 +245,7 @@ def mean_average_precision(spark: SparkSession, root: str, model: str = DEFAULT_
 
 
 def set_metrics_swapped(spark: SparkSession, root: str, model: str = DEFAULT_MODEL, k: int = DEFAULT_K) -> DataFrame:
-    """The first evaluator's metrics for one model: the sorted relevant list ranked
+    """Set-based ("v1") metrics for one model: the sorted relevant list ranked
     against the unordered top-k set."""
     return summarize(per_user_evaluation(spark, root, model=model, k=k, swapped=True), k)
 
@@ -336,12 +336,12 @@ def validation_sweep_unseen(spark: SparkSession, root: str, k: int = DEFAULT_K)
 
 
 def validation_sweep_v1(spark: SparkSession, root: str, k: int = DEFAULT_K) -> DataFrame:
-    """The first evaluator's swapped-role metrics for every model on validation."""
+    """Set-based ("v1") swapped-role metrics for every model on validation."""
     return evaluate_all(spark, root, k=k, swapped=True)
 
 
 def test_shortlist_eval_v1(spark: SparkSession, root: str, k: int = DEFAULT_K) -> DataFrame:
-    """The first evaluator's swapped-role metrics for every model on the test split."""
+    """Set-based ("v1") swapped-role metrics for every model on the test split."""
     return evaluate_all(spark, root, split="test", k=k, swapped=True)
 
 
