@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators.lookup import skew_join, vector_stats
+from playlens.operators.lookup import estimated_bytes, skew_join, vector_stats
 from playlens.operators.topk import top_k
 from playlens.sources.tables import read_plays, read_table
 
@@ -47,25 +47,34 @@ def seen_tracks(train: DataFrame, listeners: DataFrame) -> DataFrame:
     distinct pairs, which map-side aggregation collapses before any shuffle, so even a
     listener holding a third of all rows contributes at most one entry per track.
     """
-    pairs = (
-        train.where(F.col("track_id").isNotNull())
-        .select("user_id", "track_id")
-        .join(listeners.select("user_id").distinct(), "user_id", "left_semi")
-        .distinct()
-    )
+    wanted = listeners.select("user_id").distinct()
+    _, wanted_bytes = estimated_bytes(wanted, "user_id")
+    pairs = skew_join(
+        train.where(F.col("track_id").isNotNull()).select("user_id", "track_id"),
+        wanted, ["user_id"], "left_semi", hot_key="user_id", small_bytes=wanted_bytes,
+    ).distinct()
     return pairs.groupBy("user_id").agg(F.collect_list("track_id").alias("seen"))
 
 
 def recommend(spark: SparkSession, root: str, *, model: str | None = None, split: str = "validation",
-              k: int = DEFAULT_K, exclude_seen: bool = False, plan: str = "auto") -> DataFrame:
+              k: int = DEFAULT_K, exclude_seen: bool = False, plan: str = "auto",
+              vectors: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Top-``k`` lists for the listeners of ``split`` that have a vector of the model.
 
     ``model=None`` scores every saved model in one pass. With ``exclude_seen``, tracks
     the listener has in any training row are left out before ranking, so lists stay
-    full length whenever enough unseen tracks exist.
+    full length whenever enough unseen tracks exist. ``vectors`` (user and track vector
+    tables, for instance from a model store) replaces the factor tables under ``root``.
     """
     plays = read_plays(spark, root, split)
-    users = listeners_with_vectors(user_vectors(spark, root, model), plays)
+    if vectors is None:
+        all_users, all_tracks = user_vectors(spark, root, model), track_vectors(spark, root, model)
+    else:
+        all_users, all_tracks = vectors
+        if model:
+            all_users = all_users.where(F.col("model_name") == model)
+            all_tracks = all_tracks.where(F.col("model_name") == model)
+    users = listeners_with_vectors(all_users, plays)
     exclude = None
     if exclude_seen:
         seen = seen_tracks(read_plays(spark, root, "train"), users)
@@ -73,7 +82,7 @@ def recommend(spark: SparkSession, root: str, *, model: str | None = None, split
             "seen", F.coalesce(F.col("seen"), F.array().cast("array<string>"))
         )
         exclude = "seen"
-    return top_k(users, track_vectors(spark, root, model), k, exclude=exclude, plan=plan)
+    return top_k(users, all_tracks, k, exclude=exclude, plan=plan)
 
 
 def score_rows(pairs: DataFrame, users: DataFrame, tracks: DataFrame, *, per_model: bool) -> DataFrame:

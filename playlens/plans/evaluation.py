@@ -19,6 +19,7 @@ from playlens.functions import parse_model_name, shortest_decimal, variant_of
 from playlens.operators.metrics import per_user_metrics, summarize, truth_sets
 from playlens.plans.common import DEFAULT_K, DEFAULT_MODEL, model_names, recommend
 from playlens.session import scratch_path
+from playlens.sources.model_store import ModelStore
 from playlens.sources.run_log import RunLog
 from playlens.sources.sinks import append, path_exists, publish
 from playlens.operators.prepare import flag_known_tracks
@@ -207,10 +208,11 @@ SELECT model_name, 3, 'Mean Average Precision: ' || mean_average_precision::VARC
 
 def per_user_evaluation(spark: SparkSession, root: str, *, model: str | None = DEFAULT_MODEL,
                         split: str = "validation", k: int = DEFAULT_K, exclude_seen: bool = False,
-                        swapped: bool = False) -> DataFrame:
+                        swapped: bool = False, vectors: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Per (model, listener) metrics: ``model_name, user_id, n_relevant, hits,
-    precision_at_k, average_precision``. ``model=None`` evaluates every saved model."""
-    recs = recommend(spark, root, model=model, split=split, k=k, exclude_seen=exclude_seen)
+    precision_at_k, average_precision``. ``model=None`` evaluates every saved model;
+    ``vectors`` replaces the factor tables (see :func:`playlens.plans.common.recommend`)."""
+    recs = recommend(spark, root, model=model, split=split, k=k, exclude_seen=exclude_seen, vectors=vectors)
     truth = truth_sets(read_plays(spark, root, split))
     joined = recs.join(truth, "user_id", "left").withColumn(
         "relevant", F.coalesce(F.col("relevant"), F.array().cast("array<string>"))
@@ -286,18 +288,23 @@ def write_report(spark: SparkSession, metrics: DataFrame, location: str, k: int
 
 
 def run_sweep(spark: SparkSession, root: str, out_dir: str, *, split: str = "validation", k: int = DEFAULT_K,
-              exclude_seen: bool = False, swapped: bool = False, models: list[str] | None = None) -> DataFrame:
+              exclude_seen: bool = False, swapped: bool = False, models: list[str] | None = None,
+              store: ModelStore | None = None) -> DataFrame:
     """Evaluate every model (or ``models``) one at a time, in ascending name order.
 
     Each model's metrics row is appended to ``<out_dir>/metrics`` as soon as it is
     computed, and ``<out_dir>/report`` is re-rendered; models already present in the
     metrics table are skipped, so a restarted sweep evaluates exactly the rest.
-    ``eval_started`` and ``eval_finished`` events go to ``<out_dir>/_runs``.
+    ``eval_started`` and ``eval_finished`` events go to ``<out_dir>/_runs``. With
+    ``store`` the models come from a model store instead of the factor tables.
     """
     metrics_path = f"{out_dir}/metrics"
     log = RunLog(spark, f"{out_dir}/_runs")
     if models is None:
-        models = [r["model_name"] for r in model_names(spark, root).orderBy("model_name").collect()]
+        if store is not None:
+            models = store.models()
+        else:
+            models = [r["model_name"] for r in model_names(spark, root).orderBy("model_name").collect()]
     done: set[str] = set()
     if path_exists(spark, metrics_path):
         done = {r["model_name"] for r in spark.read.parquet(metrics_path).select("model_name").distinct().collect()}
@@ -306,8 +313,11 @@ def run_sweep(spark: SparkSession, root: str, out_dir: str, *, split: str = "val
             continue
         attempt = log.new_attempt()
         log.log(attempt, parse_model_name(name), "eval_started", split=split)
+        vectors = None
+        if store is not None:
+            vectors = (store.vectors("user", [name]), store.vectors("track", [name]))
         result = summarize(per_user_evaluation(spark, root, model=name, split=split, k=k,
-                                               exclude_seen=exclude_seen, swapped=swapped), k)
+                                               exclude_seen=exclude_seen, swapped=swapped, vectors=vectors), k)
         row = result.first()
         if row is None:
             row = {"model_name": name, "n_users": 0, "precision_at_k": None, "mean_average_precision": None}
@@ -453,3 +463,39 @@ def popularity_baseline(spark: SparkSession, root: str, k: int = DEFAULT_K) -> D
         (F.sum("hits").cast("double") / (F.lit(float(k)) * F.count(F.lit(1)))).alias("precision_at_k"),
         F.avg("average_precision").alias("mean_average_precision"),
     )
+
+
+def shortlist(metrics: DataFrame) -> list[tuple[str, str]]:
+    """Per variant, the model with the best MAP (ties by name): ``(variant, model)``."""
+    window = Window.partitionBy("variant").orderBy(F.desc("mean_average_precision"), F.asc("model_name"))
+    picked = (
+        metrics.withColumn("variant", variant_of(F.col("model_name")))
+        .withColumn("_r", F.row_number().over(window)).where(F.col("_r") == 1)
+        .select("variant", "model_name").orderBy("variant").collect()
+    )
+    return [(r["variant"], r["model_name"]) for r in picked]
+
+
+def run_experiment(spark: SparkSession, root: str, work_dir: str, k: int = DEFAULT_K,
+                   num_blocks: int | None = None) -> DataFrame:
+    """The whole study, resumable at every step: encode and train the grid and both
+    count variants into ``<work_dir>/models``, evaluate every stored model on the
+    validation split (``<work_dir>/validation``), pick the best model per variant and
+    evaluate the picks on the test split (``<work_dir>/test``).
+
+    Returns ``variant, model_name, n_users, precision_at_k, mean_average_precision`` of
+    the picks on the test split. Rerunning with the same ``work_dir`` skips every model
+    already trained or evaluated.
+    """
+    from playlens.plans.training import train_sweep
+
+    store = train_sweep(spark, root, f"{work_dir}/models", num_blocks=num_blocks)
+    validation = run_sweep(spark, root, f"{work_dir}/validation", k=k, store=store)
+    picks = shortlist(validation)
+    test = run_sweep(spark, root, f"{work_dir}/test", split="test", k=k, store=store,
+                     models=[m for _, m in picks])
+    chosen = spark.createDataFrame(picks or [], "variant string, model_name string")
+    return chosen.join(test, "model_name", "left").select(
+        "variant", "model_name", F.coalesce("n_users", F.lit(0)).cast("bigint").alias("n_users"),
+        "precision_at_k", "mean_average_precision",
+    )

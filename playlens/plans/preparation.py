@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.operators.lookup import estimated_bytes, skew_join
 from playlens.operators.metrics import truth_sets as relevant_sets
 from playlens.operators.prepare import (
     bernoulli_sample,
@@ -149,7 +150,8 @@ def split_plays(spark: SparkSession, root: str) -> DataFrame:
 def held_out_users(spark: SparkSession, root: str) -> DataFrame:
     """Listeners of validation or test, where they occur, and their training rows.
 
-    Training rows are first reduced to held-out listeners with a semi join, then
+    Training rows are first reduced to held-out listeners with a semi join (the
+    listener list broadcast when its size allows, hot listeners salted otherwise), then
     counted with map-side partial aggregation, so a hot listener costs one partial
     count per task.
     """
@@ -159,11 +161,12 @@ def held_out_users(spark: SparkSession, root: str) -> DataFrame:
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id").agg(F.max("v").alias("in_validation"), F.max("t").alias("in_test"))
     )
-    train_counts = (
-        read_plays(spark, root, "train").select("user_id")
-        .join(held.select("user_id"), "user_id", "left_semi")
-        .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_train_rows"))
-    )
+    listeners = held.select("user_id")
+    _, held_bytes = estimated_bytes(listeners, "user_id")
+    train_counts = skew_join(
+        read_plays(spark, root, "train").select("user_id"), listeners, ["user_id"], "left_semi",
+        hot_key="user_id", small_bytes=held_bytes,
+    ).groupBy("user_id").agg(F.count(F.lit(1)).alias("n_train_rows"))
     return held.join(train_counts, "user_id", "left").select(
         "user_id", "in_validation", "in_test", F.coalesce("n_train_rows", F.lit(0)).cast("bigint").alias("n_train_rows")
     )
@@ -203,12 +206,11 @@ def split_overlap_check(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("split", "user_id", "track_id").agg(F.count(F.lit(1)).alias("n_held_rows"))
     )
     held_pairs = held.select("user_id", "track_id").distinct()
-    train = (
-        read_plays(spark, root, "train").where(F.col("track_id").isNotNull())
-        .select("user_id", "track_id")
-        .join(held_pairs, ["user_id", "track_id"], "left_semi")
-        .groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("n_train_rows"))
-    )
+    _, pairs_bytes = estimated_bytes(held_pairs, "user_id", "track_id")
+    train = skew_join(
+        read_plays(spark, root, "train").where(F.col("track_id").isNotNull()).select("user_id", "track_id"),
+        held_pairs, ["user_id", "track_id"], "left_semi", hot_key="user_id", small_bytes=pairs_bytes,
+    ).groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("n_train_rows"))
     return held.join(train, ["user_id", "track_id"]).select(
         "split", "user_id", "track_id", "n_train_rows", "n_held_rows"
     )

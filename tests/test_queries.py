@@ -89,3 +89,22 @@ def test_sweep_resumes_without_reevaluating(spark, sf0001):
     assert len(rows) == len({r["model_name"] for r in rows})
     report = [r[0] for r in spark.read.text(f"{out}/report").collect()]
     assert report[0].startswith("Results for model ") and len(report) == 3 * len(rows)
+
+
+def test_store_models_are_evaluated_like_factor_tables(spark, sf0001):
+    """Vectors saved in a model store and read back give the same sweep as the factor
+    tables they came from."""
+    from playlens.plans.model_store import save_factor_tables
+    from playlens.session import scratch_path
+    from playlens.sources.model_store import ModelStore
+
+    store = ModelStore(spark, scratch_path(spark, "store-eval"))
+    save_factor_tables(spark, sf0001, store)
+    from_store = evaluation.run_sweep(spark, sf0001, scratch_path(spark, "sweep-store"), store=store)
+    from_tables = evaluation.evaluate_all(spark, sf0001)
+    a = sorted(tuple(r) for r in from_store.collect())
+    b = sorted(tuple(r) for r in from_tables.select(*from_store.columns).collect())
+    assert len(a) == len(b) == 3
+    for x, y in zip(a, b):
+        assert x[:2] == y[:2]
+        assert x[2] == pytest.approx(y[2]) and x[3] == pytest.approx(y[3])
