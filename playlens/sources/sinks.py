@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 _MODES = ("error", "errorifexists", "overwrite", "ignore")
 
+#: Locations this process has published in the current run. Only these are ever
+#: deleted when replaced; an older table is renamed aside and kept.
+_WRITTEN_THIS_RUN: set[str] = set()
+
 
 def _fs_and_path(spark: SparkSession, location: str):
     jvm = spark.sparkContext._jvm
@@ -35,23 +39,41 @@ def list_folders(spark: SparkSession, location: str) -> list[str]:
 
 
 def _delete_own(spark: SparkSession, location: str) -> None:
-    """Delete a folder this module created itself (a staging or replaced folder)."""
+    """Delete a folder this module created itself in this run (a staging folder, or a
+    table it published earlier in the run and has just replaced)."""
     fs, path, _ = _fs_and_path(spark, location)
     if fs.exists(path):
         fs.delete(path, True)
 
 
+def _swap_in(spark: SparkSession, staging: str, location: str, token: str) -> None:
+    """Rename ``staging`` to ``location``. A table already there is renamed aside to
+    ``<location>.__replaced-<token>``; it is deleted only if this run wrote it."""
+    fs, target, jvm = _fs_and_path(spark, location)
+    fs.mkdirs(target.getParent())
+    replaced = None
+    if fs.exists(target):
+        replaced = f"{location}.__replaced-{token}"
+        fs.rename(target, jvm.org.apache.hadoop.fs.Path(replaced))
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
+        raise OSError(f"could not publish {staging} as {location}")
+    if replaced and location in _WRITTEN_THIS_RUN:
+        _delete_own(spark, replaced)
+    _WRITTEN_THIS_RUN.add(location)
+
+
 def publish(spark: SparkSession, df: DataFrame, location: str, mode: str = "error",
             fmt: str = "parquet", partition_by: list[str] | None = None) -> bool:
     """Write ``df`` to ``location`` atomically; return whether anything was written.
 
     ``mode``: ``error`` (default) fails when the location exists, ``ignore`` keeps the
-    existing table, ``overwrite`` replaces it only after the new table has committed.
+    existing table, ``overwrite`` replaces it only after the new table has committed
+    (an older table not written by this run is kept under a ``__replaced`` name).
     """
     if mode not in _MODES:
         raise ValueError(f"unknown save mode {mode!r}; choose one of {_MODES}")
     location = location.rstrip("/")
-    fs, target, jvm = _fs_and_path(spark, location)
+    fs, target, _ = _fs_and_path(spark, location)
     exists = bool(fs.exists(target))
     if exists and mode in ("error", "errorifexists"):
         raise FileExistsError(f"{location} already exists; choose mode='overwrite' to replace it")
@@ -67,15 +89,7 @@ def publish(spark: SparkSession, df: DataFrame, location: str, mode: str = "erro
     except Exception:
         _delete_own(spark, staging)
         raise
-    fs.mkdirs(target.getParent())
-    replaced = None
-    if fs.exists(target):
-        replaced = f"{location}.__replaced-{token}"
-        fs.rename(target, jvm.org.apache.hadoop.fs.Path(replaced))
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
-        raise OSError(f"could not publish {staging} as {location}")
-    if replaced:
-        _delete_own(spark, replaced)
+    _swap_in(spark, staging, location, token)
     return True
 
 
@@ -93,7 +107,7 @@ def publish_folder(spark: SparkSession, tables: dict[str, DataFrame], location:
     if mode not in _MODES:
         raise ValueError(f"unknown save mode {mode!r}; choose one of {_MODES}")
     location = location.rstrip("/")
-    fs, target, jvm = _fs_and_path(spark, location)
+    fs, target, _ = _fs_and_path(spark, location)
     exists = bool(fs.exists(target))
     if exists and mode in ("error", "errorifexists"):
         raise FileExistsError(f"{location} already exists; choose mode='overwrite' to replace it")
@@ -107,13 +121,5 @@ def publish_folder(spark: SparkSession, tables: dict[str, DataFrame], location:
     except Exception:
         _delete_own(spark, staging)
         raise
-    fs.mkdirs(target.getParent())
-    replaced = None
-    if fs.exists(target):
-        replaced = f"{location}.__replaced-{token}"
-        fs.rename(target, jvm.org.apache.hadoop.fs.Path(replaced))
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
-        raise OSError(f"could not publish {staging} as {location}")
-    if replaced:
-        _delete_own(spark, replaced)
+    _swap_in(spark, staging, location, token)
     return True

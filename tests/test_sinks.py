@@ -43,3 +43,15 @@ def test_model_store_roundtrip(spark):
     assert sorted(tuple(r) for r in loaded.user_vectors.collect()) == sorted(tuple(r) for r in users.collect())
     assert loaded.params["seed"] == 42
     assert store.models() == ["als_1_2_2"]
+
+
+def test_overwrite_keeps_a_table_this_run_did_not_write(spark):
+    from playlens.sources.sinks import list_folders
+
+    base = scratch_path(spark, "keep-old")
+    spark.range(2).write.parquet(f"{base}/table")
+    publish(spark, spark.range(4), f"{base}/table", mode="overwrite")
+    assert spark.read.parquet(f"{base}/table").count() == 4
+    assert any(name.startswith("table.__replaced-") for name in list_folders(spark, base))
+    publish(spark, spark.range(6), f"{base}/table", mode="overwrite")
+    assert sum(name.startswith("table.__replaced-") for name in list_folders(spark, base)) == 1
