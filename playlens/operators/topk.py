@@ -38,6 +38,8 @@ from playlens.session import broadcast_limit, ship_package
 
 #: Scores held in memory at once per task (doubles): 4M is 32 MB.
 DEFAULT_BLOCK_ELEMS = 4_000_000
+#: Users per bucket and items per block in the blocked plan.
+DEFAULT_GROUP_SIDE = 20_000
 _EPS = np.finfo(np.float64).eps
 
 
@@ -183,7 +185,8 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
 
 def top_k(users: DataFrame, items: DataFrame, k: int, *, user_col: str = "user_id",
           item_col: str = "track_id", exclude: str | None = None,
-          block_elems: int = DEFAULT_BLOCK_ELEMS, plan: str = "auto") -> DataFrame:
+          block_elems: int = DEFAULT_BLOCK_ELEMS, plan: str = "auto",
+          group_side: int = DEFAULT_GROUP_SIDE) -> DataFrame:
     """Top ``k`` items per (model, user).
 
     ``users``: ``model_name, <user_col>, features`` and optionally ``exclude``, an
@@ -193,7 +196,7 @@ def top_k(users: DataFrame, items: DataFrame, k: int, *, user_col: str = "user_i
     ids best first, their exact scores, and the number of candidate items.
 
     ``plan`` is ``auto`` (broadcast when the item vectors fit the budget), ``broadcast``
-    or ``blocked``.
+    or ``blocked``; ``group_side`` bounds users and items per co-group of the blocked plan.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -207,7 +210,7 @@ def top_k(users: DataFrame, items: DataFrame, k: int, *, user_col: str = "user_i
     if plan == "broadcast":
         return _top_k_broadcast(users, items, k, user_col, item_col, exclude, block_elems)
     if plan == "blocked":
-        return _top_k_blocked(users, items, k, user_col, item_col, exclude, block_elems)
+        return _top_k_blocked(users, items, k, user_col, item_col, exclude, block_elems, group_side)
     raise ValueError(f"unknown plan {plan!r}")
 
 
@@ -292,13 +295,15 @@ def _top_k_broadcast(users, items, k, user_col, item_col, exclude, block_elems)
     return users.mapInArrow(score, schema)
 
 
-def _top_k_blocked(users, items, k, user_col, item_col, exclude, block_elems) -> DataFrame:
+def _top_k_blocked(users, items, k, user_col, item_col, exclude, block_elems,
+                   group_side: int = DEFAULT_GROUP_SIDE) -> DataFrame:
     counts = items.groupBy("model_name").count().agg(F.max("count")).first()[0] or 0
     n_users = users.count()
-    # Item blocks sized so one block's scores for a user bucket fit in block_elems.
-    per_block = max(1, int(math.sqrt(block_elems)))
-    n_blocks = max(1, math.ceil(counts / per_block))
-    n_buckets = max(1, math.ceil(n_users / per_block))
+    # Each co-group holds up to group_side users and group_side items and is scored in
+    # chunks of block_elems, so its memory stays bounded; larger groups mean fewer
+    # copies (users are copied once per item block, items once per user bucket).
+    n_blocks = max(1, math.ceil(counts / group_side))
+    n_buckets = max(1, math.ceil(n_users / group_side))
     users_rep = (
         users.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
         .withColumn("_bucket", F.pmod(F.xxhash64(user_col), F.lit(n_buckets)))
