@@ -308,9 +308,11 @@ def run_sweep(spark: SparkSession, root: str, out_dir: str, *, split: str = "val
     done: set[str] = set()
     if path_exists(spark, metrics_path):
         done = {r["model_name"] for r in spark.read.parquet(metrics_path).select("model_name").distinct().collect()}
+    evaluated = 0
     for name in sorted(models):
         if name in done:
             continue
+        evaluated += 1
         attempt = log.new_attempt()
         log.log(attempt, parse_model_name(name), "eval_started", split=split)
         vectors = None
@@ -330,6 +332,10 @@ def run_sweep(spark: SparkSession, root: str, out_dir: str, *, split: str = "val
     if not path_exists(spark, metrics_path):
         return spark.createDataFrame([], "model_name string, n_users bigint, precision_at_k double, "
                                          "mean_average_precision double")
+    if not evaluated:
+        # A stop between a metrics append and its report leaves the report one model
+        # behind; a restart with nothing left to evaluate renders it again.
+        write_report(spark, spark.read.parquet(metrics_path), f"{out_dir}/report", k)
     return spark.read.parquet(metrics_path).where(F.col("model_name").isin(models))
 
 
