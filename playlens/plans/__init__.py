@@ -1,0 +1,47 @@
+"""The jobs: one function per job, each taking ``(spark, tables_folder)``."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job by name, for the command line."""
+    from playlens.plans import (
+        dictionaries,
+        encoding,
+        evaluation,
+        model_store,
+        preparation,
+        recommendations,
+        runlog,
+        scoring,
+        training,
+    )
+
+    modules = (dictionaries, encoding, evaluation, model_store, preparation, recommendations, runlog, scoring,
+               training)
+    names = {
+        dictionaries: ("user_dictionary", "track_dictionary_from_plays", "track_dictionary_from_catalogue",
+                       "catalogue_track_keys", "dictionary_roundtrip"),
+        encoding: ("encode_plays_strict", "encode_plays_skip", "encode_plays_keep", "decode_interactions",
+                   "encoded_table_roundtrip", "encode_training_plays", "encode_held_out_splits",
+                   "encode_training_subset", "training_subset", "rating_triples", "drop_low_counts", "log_counts"),
+        preparation: ("ingest_plays", "sample_plays", "split_plays", "held_out_users", "play_count_profile",
+                      "split_overlap_check", "truth_sets", "evaluation_users"),
+        runlog: ("model_manifest", "resume_training_grid", "resume_evaluation_sweep"),
+        model_store: ("validate_model_store", "model_store_roundtrip"),
+        recommendations: ("factor_top_k", "flatten_recommendations", "top_k_unseen", "ranked_lists_with_truth",
+                          "predicted_sets_with_truth", "recommend_new_tracks", "seen_in_recommendations",
+                          "cold_start_counts"),
+        scoring: ("score_pairs", "scorable_pairs", "sorted_predictions", "actual_vs_predicted",
+                  "mean_squared_error"),
+        evaluation: ("precision_at_k", "mean_average_precision", "per_user_ranking_metrics", "set_metrics_swapped",
+                     "validation_sweep", "validation_sweep_unseen", "validation_sweep_v1", "test_shortlist_eval",
+                     "test_shortlist_eval_v1", "best_model_per_variant", "metrics_report", "popularity_baseline"),
+        training: ("als_fit", "als_quick_fit", "train_als_grid", "train_count_variants", "holdout_experiment",
+                   "toy_in_sample_run", "sampled_smoke_run"),
+    }
+    return {name: getattr(module, name) for module in modules for name in names[module]}

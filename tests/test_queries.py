@@ -108,3 +108,13 @@ def test_store_models_are_evaluated_like_factor_tables(spark, sf0001):
     for x, y in zip(a, b):
         assert x[:2] == y[:2]
         assert x[2] == pytest.approx(y[2]) and x[3] == pytest.approx(y[3])
+
+
+def test_command_line_lists_every_job(capsys):
+    from playlens.__main__ import main
+    from playlens.plans import jobs
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert listed == sorted(jobs())
+    assert len(listed) == 62
