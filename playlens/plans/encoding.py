@@ -9,7 +9,6 @@ has the same index in every split.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from playlens.plans.dictionaries import (
     training_dictionaries,
 )
 from playlens.session import scratch_path
-from playlens.sources.sinks import publish
+from playlens.sources.sinks import publish, publish_outcomes
 from playlens.sources.tables import read_plays
 
 _USER_DICT = """SELECT key, (row_number() OVER (ORDER BY n_rows DESC, key) - 1)::INT AS idx
@@ -115,14 +114,21 @@ def classify_training(plays: DataFrame, users: Dictionary, tracks: Dictionary) -
     return enc.withColumn("reason", reason)
 
 
-def usable(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).select("u_id", "t_id", "count")
+def write_classified(spark: SparkSession, classified: DataFrame, out_dir: str, mode: str = "error",
+                     partition_by: list[str] | None = None) -> None:
+    """One pass: usable rows to ``<out_dir>/encoded`` (``u_id, t_id, count``), the rest
+    to ``<out_dir>/quarantine`` with their raw ids and reason."""
+    status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
+    publish_outcomes(
+        spark, classified.withColumn("_status", status), "_status",
+        {"valid": f"{out_dir}/encoded", "quarantined": f"{out_dir}/quarantine"},
+        {"valid": ["u_id", "t_id", "count"], "quarantined": ["user_id", "track_id", "count", "reason"]},
+        mode=mode, partition_by=partition_by,
+    )
 
 
-def quarantined(classified: DataFrame, split: str | None = None) -> DataFrame:
-    cols = ["user_id", "track_id", "count", "reason"]
-    out = classified.where(F.col("reason").isNotNull()).select(*cols)
-    return out.withColumn("split", F.lit(split)) if split else out
+def usable(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNull()).select("u_id", "t_id", "count")
 
 
 def encoded_training(spark: SparkSession, root: str) -> DataFrame:
@@ -134,19 +140,14 @@ def encoded_training(spark: SparkSession, root: str) -> DataFrame:
 def write_encoded_training(spark: SparkSession, root: str, out_dir: str, mode: str = "error") -> DataFrame:
     """Fit and save the dictionaries, write the encoded table and the quarantine.
 
-    Layout: ``dictionaries/{user,track}``, ``encoded``, ``quarantine``. The classified
-    rows are persisted once so both writes share one scan and one set of joins.
+    Layout: ``dictionaries/{user,track}``, ``encoded``, ``quarantine``. Both tables
+    come from one pass over the input.
     """
     save_training_dictionaries(spark, root, f"{out_dir}/dictionaries", mode=mode)
     users, tracks = load_training_dictionaries(spark, f"{out_dir}/dictionaries")
     classified = classify_training(read_plays(spark, root, "train"), users, tracks)
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        publish(spark, usable(classified), f"{out_dir}/encoded", mode=mode)
-        publish(spark, quarantined(classified, "train"), f"{out_dir}/quarantine", mode=mode)
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(f"{out_dir}/encoded")
+    write_classified(spark, classified, out_dir, mode=mode)
+    return spark.read.parquet(f"{out_dir}/encoded").select("u_id", "t_id", "count")
 
 
 def encode_training_plays(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -231,15 +232,7 @@ def encode_held_out(spark: SparkSession, root: str, dictionaries_dir: str, out_d
     enc = attach_index(attach_index(plays, "user_id", users, "u_id"), "track_id", tracks, "t_id")
     reason = quarantine_reason(known_track=F.col("t_id").isNotNull(), known_user=F.col("u_id").isNotNull(),
                                check_count=False)
-    classified = enc.withColumn("reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        publish(spark, classified.where(F.col("reason").isNull()).select("split", "u_id", "t_id", "count"),
-                f"{out_dir}/encoded", mode=mode, partition_by=["split"])
-        publish(spark, classified.where(F.col("reason").isNotNull())
-                .select("split", "user_id", "track_id", "count", "reason"),
-                f"{out_dir}/quarantine", mode=mode)
-    finally:
-        classified.unpersist()
+    write_classified(spark, enc.withColumn("reason", reason), out_dir, mode=mode, partition_by=["split"])
     return spark.read.parquet(f"{out_dir}/encoded").select("split", "u_id", "t_id", "count")
 
 
@@ -278,11 +271,6 @@ def encode_training_subset(spark: SparkSession, root: str, fraction: float = 0.1
     raw = training_subset(spark, root, fraction, out_dir=f"{out_dir}/raw")
     users, tracks = training_dictionaries(spark, root)
     subset = raw.where(F.col("portion") == "subset").select("user_id", "track_id", "count")
-    classified = classify_training(subset, users, tracks).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        publish(spark, usable(classified), f"{out_dir}/encoded", mode="error")
-        publish(spark, quarantined(classified, "train"), f"{out_dir}/quarantine", mode="error")
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(f"{out_dir}/encoded")
+    write_classified(spark, classify_training(subset, users, tracks), out_dir)
+    return spark.read.parquet(f"{out_dir}/encoded").select("u_id", "t_id", "count")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from playlens.operators.prepare import (
     split_by_pair_hash,
 )
 from playlens.session import scratch_path
-from playlens.sources.sinks import publish
+from playlens.sources.sinks import publish, publish_outcomes
 from playlens.sources.tables import PLAY_SPLITS, read_catalogue, read_plays
 
 # Reference SQL: valid rows of the three splits.
@@ -109,26 +108,29 @@ def ingest(spark: SparkSession, root: str, out_dir: str, mode: str = "error") ->
     """Validate every delivered row and publish clean and quarantined tables.
 
     A row is valid when listener and track are present, the track is a catalogue key
-    (exact match) and the count is at least 1. Writes ``<out_dir>/plays`` partitioned by
-    split, ``<out_dir>/quarantine`` (split, row, reason) and ``<out_dir>/report`` (valid
-    and quarantined rows per split). The classified rows are persisted so the three
-    writes share one scan of the input.
+    (exact match) and the count is at least 1. One pass over the input writes
+    ``<out_dir>/plays`` (valid rows, partitioned by split) and ``<out_dir>/quarantine``
+    (invalid rows with split and reason); ``<out_dir>/report`` then holds valid and
+    quarantined row counts per split, read from the written tables.
     """
     plays = flag_known_tracks(all_plays(spark, root), read_catalogue(spark, root))
-    classified = plays.withColumn("reason", quarantine_reason(F.col("_known_track"))).drop("_known_track")
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        publish(spark, classified.where(F.col("reason").isNull()).select("split", "user_id", "track_id", "count"),
-                f"{out_dir}/plays", mode=mode, partition_by=["split"])
-        publish(spark, classified.where(F.col("reason").isNotNull())
-                .select("split", "user_id", "track_id", "count", "reason"), f"{out_dir}/quarantine", mode=mode)
-        report = classified.groupBy("split").agg(
-            F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid"),
-            F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n_quarantined"),
-        )
-        publish(spark, report.coalesce(1), f"{out_dir}/report", mode=mode)
-    finally:
-        classified.unpersist()
+    classified = (
+        plays.withColumn("reason", quarantine_reason(F.col("_known_track"))).drop("_known_track")
+        .withColumn("_status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantined"))
+    )
+    publish_outcomes(
+        spark, classified, "_status",
+        {"valid": f"{out_dir}/plays", "quarantined": f"{out_dir}/quarantine"},
+        {"valid": ["user_id", "track_id", "count"], "quarantined": ["user_id", "track_id", "count", "reason"]},
+        mode=mode, partition_by=["split"],
+    )
+    valid = spark.read.parquet(f"{out_dir}/plays").groupBy("split").agg(F.count(F.lit(1)).alias("n_valid"))
+    bad = spark.read.parquet(f"{out_dir}/quarantine").groupBy("split").agg(F.count(F.lit(1)).alias("n_quarantined"))
+    report = valid.join(bad, "split", "full").select(
+        "split", F.coalesce("n_valid", F.lit(0)).alias("n_valid"),
+        F.coalesce("n_quarantined", F.lit(0)).alias("n_quarantined"),
+    )
+    publish(spark, report.coalesce(1), f"{out_dir}/report", mode=mode)
     return spark.read.parquet(f"{out_dir}/plays").select("split", "user_id", "track_id", "count")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _MODES = ("error", "errorifexists", "overwrite", "ignore")
 
@@ -123,3 +124,48 @@ def publish_folder(spark: SparkSession, tables: dict[str, DataFrame], location:
         raise
     _swap_in(spark, staging, location, token)
     return True
+
+
+def publish_outcomes(spark: SparkSession, df: DataFrame, status: str, targets: dict[str, str],
+                     columns: dict[str, list[str]], mode: str = "error",
+                     partition_by: list[str] | None = None) -> None:
+    """Write the rows of ``df`` to one table per value of ``status`` in a single pass.
+
+    ``targets`` maps each status value to its location and ``columns`` to the columns
+    that table keeps; columns another table needs are set to null so they cost next to
+    nothing. The rows are written once, partitioned by ``status`` (then
+    ``partition_by``), into a staging folder whose status folders are renamed to the
+    targets. A status without rows still gets an empty table with its schema.
+    """
+    if mode not in _MODES:
+        raise ValueError(f"unknown save mode {mode!r}; choose one of {_MODES}")
+    live = {}
+    for value, location in targets.items():
+        location = location.rstrip("/")
+        fs, target, _ = _fs_and_path(spark, location)
+        if fs.exists(target) and mode in ("error", "errorifexists"):
+            raise FileExistsError(f"{location} already exists; choose mode='overwrite' to replace it")
+        if not (fs.exists(target) and mode == "ignore"):
+            live[value] = location
+    if not live:
+        return
+    keep = sorted({c for cols in columns.values() for c in cols} - set(partition_by or []))
+    exprs = [F.col(status)] + [F.col(p) for p in (partition_by or [])]
+    for name in keep:
+        users = [v for v, cols in columns.items() if name in cols]
+        exprs.append(F.when(F.col(status).isin(users), F.col(name)).alias(name))
+    token = uuid.uuid4().hex[:12]
+    staging = f"{list(live.values())[0]}.__staging-{token}"
+    try:
+        df.select(*exprs).write.mode("error").partitionBy(status, *(partition_by or [])).parquet(staging)
+    except Exception:
+        _delete_own(spark, staging)
+        raise
+    fs, _, jvm = _fs_and_path(spark, staging)
+    for value, location in live.items():
+        part = f"{staging}/{status}={value}"
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(part)):
+            empty = df.select(*exprs).where(F.lit(False)).drop(status)
+            empty.write.mode("error").partitionBy(*(partition_by or [])).parquet(part)
+        _swap_in(spark, part, location, token)
+    _delete_own(spark, staging)
