@@ -201,9 +201,11 @@ def top_k(users: DataFrame, items: DataFrame, k: int, *, user_col: str = "user_i
     if k < 1:
         raise ValueError("k must be at least 1")
     cols = ["model_name", user_col, "features"] + ([exclude] if exclude else [])
-    users = users.select(*cols)
-    items = items.select("model_name", item_col, "features")
     spark = users.sparkSession
+    # Scoring costs about (items x rank) multiply-adds per user row, far more than
+    # moving the row, so user rows are hash-spread over every core before scoring.
+    users = users.select(*cols).repartition(spark.sparkContext.defaultParallelism, "model_name", user_col)
+    items = items.select("model_name", item_col, "features")
     ship_package(spark)
     if plan == "auto":
         return _top_k_packed(users, items, k, user_col, item_col, exclude, block_elems)

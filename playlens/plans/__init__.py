@@ -35,7 +35,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         model_store: ("validate_model_store", "model_store_roundtrip"),
         recommendations: ("factor_top_k", "flatten_recommendations", "top_k_unseen", "ranked_lists_with_truth",
                           "predicted_sets_with_truth", "recommend_new_tracks", "seen_in_recommendations",
-                          "cold_start_counts"),
+                          "cold_start_counts", "all_listeners_top_k"),
         scoring: ("score_pairs", "scorable_pairs", "sorted_predictions", "actual_vs_predicted",
                   "mean_squared_error"),
         evaluation: ("precision_at_k", "mean_average_precision", "per_user_ranking_metrics", "set_metrics_swapped",

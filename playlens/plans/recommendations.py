@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playlens.operators.lookup import estimated_bytes, lookup_join
 from playlens.operators.metrics import truth_sets
-from playlens.operators.topk import flatten, nest
+from playlens.operators.topk import flatten, nest, top_k
 from playlens.plans.common import (
     DEFAULT_K,
     DEFAULT_MODEL,
@@ -239,3 +239,24 @@ def cold_start_counts(spark: SparkSession, root: str) -> DataFrame:
         n_tracks.cast("bigint").alias("n_tracks"),
         (n_tracks - F.coalesce("n_warm_tracks", F.lit(0))).cast("bigint").alias("n_cold_tracks"),
     )
+
+
+# Reference SQL: top-500 tracks of one model for every listener with a vector.
+ALL_LISTENERS_TOP_K_SQL = """
+WITH u AS (SELECT user_id, features FROM user_factors WHERE model_name = 'als_0_40_21'),
+t AS (SELECT track_id, features FROM track_factors WHERE model_name = 'als_0_40_21'),
+s AS (
+  SELECT u.user_id, t.track_id, list_dot_product(u.features::DOUBLE[], t.features::DOUBLE[]) AS score
+  FROM u CROSS JOIN t
+)
+SELECT user_id, rank, track_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, track_id ASC) AS rank FROM s
+) WHERE rank <= 500
+"""
+
+
+def all_listeners_top_k(spark: SparkSession, root: str, model: str = DEFAULT_MODEL, k: int = DEFAULT_K) -> DataFrame:
+    """Batch scoring for serving: the ``k`` best tracks of ``model`` for every listener
+    that has a vector, as rows ``user_id, rank, track_id, score``."""
+    users = user_vectors(spark, root, model)
+    return flatten(top_k(users, track_vectors(spark, root, model), k)).select("user_id", "rank", "track_id", "score")

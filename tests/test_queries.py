@@ -61,6 +61,7 @@ CASES = [
     (evaluation.best_model_per_variant, evaluation.BEST_MODEL_PER_VARIANT_SQL),
     (evaluation.popularity_baseline, evaluation.POPULARITY_BASELINE_SQL),
     (evaluation.metrics_report, evaluation.METRICS_REPORT_SQL),
+    (recommendations.all_listeners_top_k, recommendations.ALL_LISTENERS_TOP_K_SQL),
 ]
 
 
@@ -117,4 +118,4 @@ def test_command_line_lists_every_job(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
     assert listed == sorted(jobs())
-    assert len(listed) == 62
+    assert len(listed) == 63
