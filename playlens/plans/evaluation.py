@@ -505,3 +505,13 @@ def run_experiment(spark: SparkSession, root: str, work_dir: str, k: int = DEFAU
         "variant", "model_name", F.coalesce("n_users", F.lit(0)).cast("bigint").alias("n_users"),
         "precision_at_k", "mean_average_precision",
     )
+
+
+def evaluate_resumed(spark: SparkSession, root: str, out_dir: str | None = None, k: int = DEFAULT_K) -> DataFrame:
+    """Evaluate on validation exactly the models the run log lists as trained but not
+    yet evaluated, in sweep order, logging ``eval_started`` / ``eval_finished`` for each;
+    returns their metrics."""
+    from playlens.plans.runlog import resume_evaluation_sweep
+
+    pending = [r["model_name"] for r in resume_evaluation_sweep(spark, root).orderBy("position").collect()]
+    return run_sweep(spark, root, out_dir or scratch_path(spark, "resumed_sweep"), k=k, models=pending)

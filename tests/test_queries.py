@@ -119,3 +119,15 @@ def test_command_line_lists_every_job(capsys):
     listed = capsys.readouterr().out.split()
     assert listed == sorted(jobs())
     assert len(listed) == 63
+
+
+def test_resumed_evaluation_covers_the_pending_models(spark, sf0001):
+    from playlens.plans import runlog
+    from playlens.session import scratch_path
+
+    pending = {r["model_name"] for r in runlog.resume_evaluation_sweep(spark, sf0001).collect()}
+    out = scratch_path(spark, "resumed")
+    got = {r["model_name"] for r in evaluation.evaluate_resumed(spark, sf0001, out).collect()}
+    assert got == pending
+    events = spark.read.parquet(f"{out}/_runs").groupBy("event").count().collect()
+    assert {r["event"]: r["count"] for r in events} == {"eval_started": len(pending), "eval_finished": len(pending)}
