@@ -131,3 +131,21 @@ def test_resumed_evaluation_covers_the_pending_models(spark, sf0001):
     assert got == pending
     events = spark.read.parquet(f"{out}/_runs").groupBy("event").count().collect()
     assert {r["event"]: r["count"] for r in events} == {"eval_started": len(pending), "eval_finished": len(pending)}
+
+
+@pytest.mark.parametrize("job,sql", [
+    (recommendations.flatten_recommendations, recommendations.TOP_K_SQL),
+    (recommendations.top_k_unseen, recommendations.TOP_K_UNSEEN_SQL),
+    (encoding.encode_plays_keep, encoding.ENCODE_PLAYS_KEEP_SQL),
+    (scoring.mean_squared_error, scoring.MEAN_SQUARED_ERROR_SQL),
+    (preparation.held_out_users, preparation.HELD_OUT_USERS_SQL),
+], ids=["flatten_recommendations", "top_k_unseen", "encode_plays_keep", "mean_squared_error", "held_out_users"])
+def test_large_data_plans_give_the_same_answers(spark, sf001, job, sql):
+    """With no broadcast budget every lookup shuffles and top-k takes the blocked plan,
+    as they would for tables too large to broadcast."""
+    spark.conf.set("playlens.broadcastBytes", "0")
+    try:
+        df = job(spark, sf001)
+        assert_same(df, sql, sf001)
+    finally:
+        spark.conf.unset("playlens.broadcastBytes")
