@@ -103,11 +103,6 @@ def vector_stats(df: DataFrame, key: str, features: str = "features") -> tuple[i
     return 4 * int(row["elems"]) + int(row["key_bytes"]) + 32 * int(row["n"]), int(row["longest"])
 
 
-def vector_bytes(df: DataFrame, key: str, features: str = "features") -> int:
-    """Estimated size of a vector table: 4 bytes per float plus the keys."""
-    return vector_stats(df, key, features)[0]
-
-
 def skew_join(
     big: DataFrame,
     small: DataFrame,

@@ -7,7 +7,6 @@ from playlens.sources.tables import (
     SchemaMismatch,
     check_schema,
     read_catalogue,
-    read_factors,
     read_model_runs,
     read_plays,
     read_table,
@@ -23,7 +22,6 @@ __all__ = [
     "path_exists",
     "publish",
     "read_catalogue",
-    "read_factors",
     "read_model_runs",
     "read_plays",
     "read_table",

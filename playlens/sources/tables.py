@@ -54,15 +54,5 @@ def read_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "tracks")
 
 
-def read_factors(spark: SparkSession, root: str, side: str) -> DataFrame:
-    """Saved factor vectors keyed by raw id: ``side`` is ``'user'`` or ``'track'``.
-
-    Returns ``model_name, id, features`` so both sides share one shape.
-    """
-    name, key = {"user": ("user_factors", "user_id"), "track": ("track_factors", "track_id")}[side]
-    df = read_table(spark, root, name)
-    return df.select("model_name", df[key].alias("id"), "features")
-
-
 def read_model_runs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "model_runs")

@@ -71,3 +71,17 @@ def test_shortest_decimal(spark):
     df = spark.createDataFrame([(1.5e-05,), (0.020562500000000004,), (0.25,), (None,)], "v double")
     got = [r[0] for r in df.select(shortest_decimal(F.col("v"))).collect()]
     assert got == ["1.5e-05", "0.020562500000000004", "0.25", None]
+
+
+def test_play_files_with_other_columns_fail_before_any_job(spark):
+    import pytest
+
+    from playlens.session import scratch_path
+    from playlens.sources.tables import SchemaMismatch, read_plays
+
+    root = scratch_path(spark, "bad-schema")
+    # Made-up delivery whose count column arrives as text.
+    spark.createDataFrame([("u", "T1", "3")], "user_id string, track_id string, count string").write.parquet(
+        f"{root}/plays_train.parquet")
+    with pytest.raises(SchemaMismatch, match="plays_train"):
+        read_plays(spark, root, "train")
