@@ -4,7 +4,6 @@ samples and display lists."""
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from playlens.plans import encoding, preparation, recommendations, training
