@@ -252,11 +252,16 @@ def held_out_listeners(spark: SparkSession, root: str) -> DataFrame:
 
 def training_subset(spark: SparkSession, root: str, fraction: float = 0.1, out_dir: str | None = None) -> DataFrame:
     """Every training row with its ``portion``: ``subset`` (held-out listeners plus a
-    hashed share of the others) or ``extra``; written as one table per portion."""
+    hashed share of the others) or ``extra``. One pass writes the two portions as two
+    tables, ``<out_dir>/subset`` and ``<out_dir>/extra``."""
     out_dir = out_dir or scratch_path(spark, "training_subset")
     portions = subset_portion(read_plays(spark, root, "train"), held_out_listeners(spark, root), fraction)
-    publish(spark, portions.select("user_id", "track_id", "count", "portion"), out_dir, partition_by=["portion"])
-    return spark.read.parquet(out_dir).select("portion", "user_id", "track_id", "count")
+    columns = ["user_id", "track_id", "count"]
+    publish_outcomes(spark, portions, "portion", {"subset": f"{out_dir}/subset", "extra": f"{out_dir}/extra"},
+                     {"subset": columns, "extra": columns})
+    subset = spark.read.parquet(f"{out_dir}/subset").select(F.lit("subset").alias("portion"), *columns)
+    extra = spark.read.parquet(f"{out_dir}/extra").select(F.lit("extra").alias("portion"), *columns)
+    return subset.unionByName(extra)
 
 
 def encode_training_subset(spark: SparkSession, root: str, fraction: float = 0.1,
@@ -264,13 +269,13 @@ def encode_training_subset(spark: SparkSession, root: str, fraction: float = 0.1
     """Encode the training subset with dictionaries fitted on the full data, so every
     listener and track keeps the id it has in the full encoded table.
 
-    Writes ``raw`` (subset and extra, one folder per portion), ``encoded`` and
+    Writes ``raw/subset`` and ``raw/extra`` (the two portions), ``encoded`` and
     ``quarantine`` under ``out_dir``.
     """
     out_dir = out_dir or scratch_path(spark, "training_subset_encoded")
-    raw = training_subset(spark, root, fraction, out_dir=f"{out_dir}/raw")
+    training_subset(spark, root, fraction, out_dir=f"{out_dir}/raw")
     users, tracks = training_dictionaries(spark, root)
-    subset = raw.where(F.col("portion") == "subset").select("user_id", "track_id", "count")
+    subset = spark.read.parquet(f"{out_dir}/raw/subset").select("user_id", "track_id", "count")
     write_classified(spark, classify_training(subset, users, tracks), out_dir)
     return spark.read.parquet(f"{out_dir}/encoded").select("u_id", "t_id", "count")
 
