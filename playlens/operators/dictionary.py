@@ -6,8 +6,9 @@ precedes '9'. Keys are exact strings: case, white space and Unicode matter.
 
 Numbering is distributed: the key counts are range-partitioned and sorted, each row
 takes its position within its partition, and a per-partition offset table (one row per
-partition) turns positions into global indices. The sorted counts are checkpointed
-first, so both passes see the same partitions even after an executor is lost.
+partition) turns positions into global indices. The sorted counts are first written to
+shared storage under ``spark.checkpoint.dir``, so both passes see the same positions even
+after an executor is lost.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators.lookup import DEFAULT_HOT_ROWS, lookup_join
-from playlens.session import checkpoint_dir
+from playlens.session import scratch_path
 from playlens.sources.sinks import publish
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
@@ -40,12 +41,18 @@ class Dictionary:
 def dense_index(df: DataFrame, order: list[Column], out: str = "idx") -> tuple[DataFrame, list[tuple[int, int, int, int]]]:
     """Number the rows of ``df`` from 0 in ``order`` without a single-partition window.
 
-    Returns the numbered, checkpointed table and per-partition ``(partition, rows,
+    Returns the numbered table (read back from storage) and per-partition ``(partition, rows,
     key bytes, sum of n_rows)`` statistics (one entry per partition).
     """
-    checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
+    # The sorted rows are written once to shared storage and read back: that cuts the
+    # lineage (a lost executor cannot change positions) in one job, where checkpoint()
+    # would run the sorted plan twice. Each row carries its partition and position, so
+    # the read-back layout does not matter.
+    location = scratch_path(spark, "dense-index")
     ordered = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
+    publish(spark, ordered, location)
+    ordered = spark.read.parquet(location)
     part = F.shiftright(F.col("_pos"), _POSITION_BITS)
     key_bytes = F.coalesce(F.sum(F.octet_length("key")), F.lit(0)) if "key" in df.columns else F.lit(0)
     weight = F.coalesce(F.sum("n_rows"), F.lit(0)) if "n_rows" in df.columns else F.lit(0)
@@ -59,7 +66,6 @@ def dense_index(df: DataFrame, order: list[Column], out: str = "idx") -> tuple[D
     for row in stats:
         offsets.append((int(row["_part"]), running))
         running += int(row["_n"])
-    spark = df.sparkSession
     offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part long, _offset long")
     mask = (1 << _POSITION_BITS) - 1
     numbered = (
