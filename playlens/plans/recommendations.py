@@ -32,7 +32,7 @@ WITH u AS (
          list_dot_product(u.features::DOUBLE[], t.features::DOUBLE[]) AS score
   FROM u CROSS JOIN t
 )
-SELECT user_id, rank, track_id, score FROM (
+SELECT user_id, rank::INT AS rank, track_id, score FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, track_id ASC) AS rank FROM s
 ) WHERE rank <= 500
 """
@@ -56,7 +56,7 @@ WITH u AS (
   FROM u CROSS JOIN t
   WHERE NOT EXISTS (SELECT 1 FROM plays_train p WHERE p.user_id = u.user_id AND p.track_id = t.track_id)
 )
-SELECT user_id, rank, track_id, score FROM (
+SELECT user_id, rank::INT AS rank, track_id, score FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, track_id ASC) AS rank FROM s
 ) WHERE rank <= 500
 """
@@ -249,7 +249,7 @@ s AS (
   SELECT u.user_id, t.track_id, list_dot_product(u.features::DOUBLE[], t.features::DOUBLE[]) AS score
   FROM u CROSS JOIN t
 )
-SELECT user_id, rank, track_id, score FROM (
+SELECT user_id, rank::INT AS rank, track_id, score FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, track_id ASC) AS rank FROM s
 ) WHERE rank <= 500
 """
