@@ -99,11 +99,13 @@ def append(df: DataFrame, location: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(location)
 
 
-def publish_folder(spark: SparkSession, tables: dict[str, DataFrame], location: str, mode: str = "error") -> bool:
+def publish_folder(spark: SparkSession, tables: dict, location: str, mode: str = "error") -> bool:
     """Write several tables as sub-folders of ``location`` and publish them together.
 
-    All tables are written under one staging folder that is renamed into place, so the
-    set appears complete or not at all.
+    All tables are written, in order, under one staging folder that is renamed into
+    place, so the set appears complete or not at all. A value may be a function of the
+    staging folder that returns the DataFrame, so a later table (a summary) can be
+    built from the tables already written instead of recomputing them.
     """
     if mode not in _MODES:
         raise ValueError(f"unknown save mode {mode!r}; choose one of {_MODES}")
@@ -118,6 +120,8 @@ def publish_folder(spark: SparkSession, tables: dict[str, DataFrame], location:
     staging = f"{location}.__staging-{token}"
     try:
         for name, df in tables.items():
+            if callable(df):
+                df = df(staging)
             df.write.mode("error").parquet(f"{staging}/{name}")
     except Exception:
         _delete_own(spark, staging)
