@@ -56,20 +56,27 @@ def ranking_stats(ranked: Column, relevant: Column, k: int) -> Column:
 def per_user_metrics(df: DataFrame, k: int, ranked: str = "predicted", relevant: str = "relevant") -> DataFrame:
     """Add ``n_relevant, hits, precision_at_k, average_precision`` per row.
 
-    ``relevant`` must hold distinct items; the AP divisor is its size.
+    ``ranked`` and ``relevant`` must each hold distinct items; the AP divisor is the
+    size of ``relevant``.
     """
-    stats = ranking_stats(F.col(ranked), F.col(relevant), k)
-    n_rel = F.size(F.coalesce(F.col(relevant), F.array())).cast("int")
+    ranked_list = F.coalesce(F.col(ranked), F.array())
+    relevant_set = F.coalesce(F.col(relevant), F.array())
+    n_rel = F.size(relevant_set).cast("int")
+    # Hit counts come from compiled set intersections (list entries are distinct); the
+    # interpreted fold that sums precision at each hit runs only for lists with a hit.
+    any_hit = F.size(F.array_intersect(ranked_list, relevant_set)) > 0
+    stats = F.when(any_hit, ranking_stats(F.col(ranked), F.col(relevant), k))
     return (
         df.withColumn("_stats", stats)
         .withColumn("n_relevant", n_rel)
-        .withColumn("hits", F.col("_stats.hits").cast("int"))
+        .withColumn("hits", F.size(F.array_intersect(F.slice(ranked_list, 1, k), relevant_set)).cast("int"))
         .withColumn("precision_at_k", F.col("hits").cast("double") / F.lit(float(k)))
         .withColumn(
             "average_precision",
-            F.when(F.col("n_relevant") > 0, F.col("_stats.ap_sum") / F.col("n_relevant").cast("double")).otherwise(
-                F.lit(0.0)
-            ),
+            F.when(
+                (F.col("n_relevant") > 0) & F.col("_stats").isNotNull(),
+                F.col("_stats.ap_sum") / F.col("n_relevant").cast("double"),
+            ).otherwise(F.lit(0.0)),
         )
         .drop("_stats")
     )
