@@ -6,10 +6,15 @@ return, so that a run can be compared with another one without comparing texts.
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from playlens.llm import quality_rules
+from playlens.llm import quality_rules, radix_dedup, secret_scan, simhash_dedup
+from playlens.session import ship_package
 from playlens.sources.tables import read_table
 
 
@@ -23,3 +28,34 @@ def judge_quality(spark: SparkSession, tables: str) -> DataFrame:
         (F.col("failures").bitwiseAND(base) != 0).alias("base_failed"),
         quality_rules.passes(F.col("failures"), policy).alias("kept"),
         "failures", F.lit(policy.version).alias("policy"))
+
+
+def find_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Credentials and keys in every document: counts of the base kinds and all spans."""
+    found = secret_scan.scan(read_table(spark, tables, "documents"))
+    base = secret_scan.BASE_RULES
+    count = lambda i: F.size(F.filter("secrets", lambda s: s["kind"] == i)).cast("long")
+    return found.select(
+        "doc_id", *[count(i).alias(f"n_{rule.kind}") for i, rule in enumerate(base)],
+        F.sha2(secret_scan.span_text(F.filter("secrets", lambda s: s["kind"] < len(base))), 256).alias("base_sha256"),
+        secret_scan.span_text(F.col("secrets")).alias("spans"))
+
+
+@F.arrow_udf(T.StringType())
+def sha256_hex(data: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in data], pa.string())
+
+
+def find_exact_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the copy that stays in its group of equal texts."""
+    ship_package(spark)
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    docs = docs.withColumn("text_sha256", sha256_hex(radix_dedup.folded_bytes("text")))
+    marked = radix_dedup.mark_copies(docs, carry=["doc_id", "text_sha256"])
+    return marked.select("row.doc_id", "keep_id", "group_size", "kept", "row.text_sha256")
+
+
+def find_near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and the smallest id among its near copies."""
+    grouped = simhash_dedup.group_near_copies(read_table(spark, tables, "documents"))
+    return grouped.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
