@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: What separates words: the space and the five ASCII control characters for white space.
@@ -24,3 +24,12 @@ def words(text: Column) -> Column:
 def total(values: Column) -> Column:
     """Sum of an array of integers, 0 when it is empty."""
     return F.aggregate(values, F.lit(0).cast("long"), lambda sum_, x: sum_ + x)
+
+
+def per_key(rows: DataFrame, keys: list[str], *sums: Column) -> DataFrame:
+    """Aggregates per key, to be joined back to rows by the same keys.
+
+    The extra grouping column keeps Spark from joining where it aggregated. With a shuffle
+    of its own, adaptive execution can split the join where one key has many rows.
+    """
+    return rows.groupBy(*keys, F.xxhash64(*keys).alias("_spread")).agg(*sums).drop("_spread")

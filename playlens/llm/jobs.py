@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playlens.llm import quality_rules, radix_dedup, secret_scan, simhash_dedup
-from playlens.session import ship_package
+from playlens.llm import mixing, packing, quality_rules, radix_dedup, secret_scan, simhash_dedup, token_blocks, web_archives
+from playlens.llm.tokens import tokenizer_path
+from playlens.session import scratch_path, ship_package
 from playlens.sources.tables import read_table
 
+#: Tokenizer files, with the ids that end a document.
+WORD_TOKENIZER, WORD_END = "word_bpe_49k.json", 1
+BYTE_TOKENIZER, BYTE_END = "byte_bpe_50k.json", 2
+
 
 def judge_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Measurements, failed rules and the default policy's verdict on every document."""
@@ -59,3 +64,33 @@ def find_near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the smallest id among its near copies."""
     grouped = simhash_dedup.group_near_copies(read_table(spark, tables, "documents"))
     return grouped.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all web pages to packaged archives and describe the records read back from them."""
+    folder = scratch_path(spark, "archives")
+    web_archives.write_packages(read_table(spark, tables, "pages"), folder)
+    page = lambda name: F.expr(f"try_cast(substring({name}, {len(web_archives.RECORD_ID) + 1}) as bigint)")
+    return web_archives.read_packages(spark, folder).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def pack_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's tokens placed in training sequences, a row per piece."""
+    packed = packing.pack(read_table(spark, tables, "documents"), tokenizer_path(WORD_TOKENIZER), WORD_END)
+    return packed.select("doc_id", "start", F.expr("octet_length(ids) div 4").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def store_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Write every document's tokens to binary shards and describe the documents read back."""
+    folder = scratch_path(spark, "tokens")
+    token_blocks.write_tokens(read_table(spark, tables, "documents"), folder, tokenizer_path(BYTE_TOKENIZER), BYTE_END)
+    return token_blocks.read_tokens(spark, folder).select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def mix_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words a mix of the sources by weight takes from every document."""
+    found = mixing.words_taken(mixing.mix(read_table(spark, tables, "documents")))
+    return found.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playlens.llm.columns import per_key
 from playlens.session import scratch_path
 
 #: Bytes of the first digit, and how many times wider each next one is.
@@ -43,9 +44,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     finished, at, width = [], 0, FIRST_DIGIT
     while True:
         digit = F.substring("body", at + 1, width)
-        counts = (active.select("group", digit.alias("digit"), "id", F.monotonically_increasing_id().alias("n"))
-                  .groupBy("group", "digit")
-                  .agg(F.count(F.lit(1)).alias("group_size"), F.max("id").alias("keep_id"), F.max("n").alias("next")))
+        numbered = active.select("group", digit.alias("digit"), "id", F.monotonically_increasing_id().alias("n"))
+        counts = per_key(numbered, ["group", "digit"], F.count(F.lit(1)).alias("group_size"), F.max("id").alias("keep_id"), F.max("n").alias("next"))
         split = active.withColumn("digit", digit).join(counts, ["group", "digit"])
         done = (F.col("group_size") == 1) | (F.length("digit") < width)
         split = split.select("row", "id", "keep_id", "group_size", F.col("next").alias("group"), done.alias("done"),
