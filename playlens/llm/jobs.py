@@ -13,7 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playlens.llm import mixing, packing, quality_rules, radix_dedup, secret_scan, simhash_dedup, token_blocks, web_archives
+from playlens.llm import (
+    disclosure,
+    language_model,
+    mixing,
+    packing,
+    quality_rules,
+    radix_dedup,
+    secret_scan,
+    simhash_dedup,
+    token_blocks,
+    web_archives,
+)
 from playlens.llm.tokens import tokenizer_path
 from playlens.session import scratch_path, ship_package
 from playlens.sources.tables import read_table
@@ -94,3 +105,25 @@ def mix_sources(spark: SparkSession, tables: str) -> DataFrame:
     """How many words a mix of the sources by weight takes from every document."""
     found = mixing.words_taken(mixing.mix(read_table(spark, tables, "documents")))
     return found.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def find_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document, and the terms that give it away."""
+    found = disclosure.find_personal_data(read_table(spark, tables, "documents"))
+    names = F.array(*[F.lit(kind) for kind in disclosure.KINDS])
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda i: F.size(F.filter("spans", lambda s: s["kind"] == i)).cast("long")
+    return found.select("doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(disclosure.KINDS[:disclosure.FORMS])],
+                        F.sha2(text(F.filter("spans", lambda s: s["kind"] < disclosure.FORMS)), 256).alias("base_sha256"),
+                        text(F.col("spans")).alias("spans"))
+
+
+def score_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The log-probability of every document by a model of six sevenths of them, beside that by word counts alone."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model = language_model.train(docs.where(~held_out))
+    scored = language_model.score(docs, model)
+    every_word = F.log10(F.lit(float(model.n_tokens + model.n_words + 1)))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+                         (F.col("log_counts") - F.col("n_tokens") * every_word).alias("base_score"), "score")
