@@ -38,8 +38,8 @@ class Dictionary:
     est_bytes: int
 
 
-def dense_index(df: DataFrame, order: list[Column], out: str = "idx") -> tuple[DataFrame, list[tuple[int, int, int, int]]]:
-    """Number the rows of ``df`` from 0 in ``order`` without a single-partition window.
+def dense_index(df: DataFrame, order: list[Column], out: str = "idx", start: int = 0) -> tuple[DataFrame, list[tuple[int, int, int, int]]]:
+    """Number the rows of ``df`` from ``start`` in ``order`` without a single-partition window.
 
     Returns the numbered table (read back from storage) and per-partition ``(partition, rows,
     key bytes, sum of n_rows)`` statistics (one entry per partition).
@@ -62,7 +62,7 @@ def dense_index(df: DataFrame, order: list[Column], out: str = "idx") -> tuple[D
         .orderBy("_part")
         .collect()
     )
-    offsets, running = [], 0
+    offsets, running = [], start
     for row in stats:
         offsets.append((int(row["_part"]), running))
         running += int(row["_n"])
@@ -70,7 +70,7 @@ def dense_index(df: DataFrame, order: list[Column], out: str = "idx") -> tuple[D
     mask = (1 << _POSITION_BITS) - 1
     numbered = (
         ordered.join(F.broadcast(offset_df), part == F.col("_part"))
-        .withColumn(out, (F.col("_offset") + F.col("_pos").bitwiseAND(F.lit(mask))).cast("int"))
+        .withColumn(out, (F.col("_offset") + F.col("_pos").bitwiseAND(F.lit(mask))).cast("bigint"))
         .drop("_pos", "_part", "_offset")
     )
     return numbered, [(int(r["_part"]), int(r["_n"]), int(r["_b"]), int(r["_w"])) for r in stats]
@@ -91,7 +91,7 @@ def fit_dictionary(df: DataFrame, column: str) -> Dictionary:
     size = sum(s[1] for s in stats)
     key_bytes = sum(s[2] for s in stats)
     total = sum(s[3] for s in stats)
-    table = numbered.select("key", "idx", "n_rows")
+    table = numbered.select("key", F.col("idx").cast("int").alias("idx"), "n_rows")
     return Dictionary(table, size, total, key_bytes + _ROW_BYTES * size)
 
 

@@ -14,13 +14,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.session import broadcast_limit
 
 #: Rows a single task should receive for one key before the key is salted.
 DEFAULT_HOT_ROWS = 2_000_000
+#: Parts into which rows with a null key are spread.
+NULL_SALTS = 64
 
 
 def lookup_join(
@@ -35,53 +37,56 @@ def lookup_join(
     total_rows: int | None = None,
     hot_rows: int = DEFAULT_HOT_ROWS,
     key_bytes: int = 64,
-    seed: int = 17,
 ) -> DataFrame:
     """Left-join ``table[values]`` onto ``big`` where ``big[on] == table[key]``.
 
     ``table`` must hold each key once. ``est_bytes`` is its estimated size; ``weight``
     names a column of ``table`` with the expected number of ``big`` rows per key (for
-    dictionaries, the row count they were fitted on), and ``total_rows`` their sum.
-    Null or unmatched keys get nulls in ``values``.
+    dictionaries, the row count they were fitted on), and ``total_rows`` their sum;
+    without it the rows per key are counted. Null or unmatched keys get nulls in ``values``.
     """
-    spark = big.sparkSession
-    limit = broadcast_limit(spark)
+    limit = broadcast_limit(big.sparkSession)
     right = table.select(F.col(key).alias("_lk_key"), *values)
     if est_bytes <= limit:
         joined = big.join(F.broadcast(right), big[on] == F.col("_lk_key"), "left")
         return joined.drop("_lk_key")
-    if weight is None:
-        joined = big.join(right, big[on] == F.col("_lk_key"), "left")
-        return joined.drop("_lk_key")
     # Bound the hot-key list so that it can itself be broadcast: at most
     # total_rows / hot_rows keys can exceed hot_rows rows each.
     if total_rows:
         hot_rows = max(hot_rows, math.ceil(total_rows * key_bytes / max(limit, 1)))
-    salts = F.when(F.col(weight) > hot_rows, F.ceil(F.col(weight) / F.lit(hot_rows))).otherwise(F.lit(1))
-    hot = (
-        table.where(F.col(weight) > hot_rows)
-        .select(F.col(key).alias("_hot_key"), salts.cast("int").alias("_hot_salts"))
-    )
-    tagged = big.join(F.broadcast(hot), big[on] == F.col("_hot_key"), "left")
-    tagged = tagged.withColumn(
-        "_salt",
-        F.when(F.col("_hot_salts").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in big.columns]), F.col("_hot_salts")).cast("int")
-        ),
-    ).drop("_hot_key", "_hot_salts")
-    replicated = table.select(
-        F.col(key).alias("_lk_key"),
-        *values,
-        F.explode(F.sequence(F.lit(0), salts.cast("int") - 1)).alias("_lk_salt"),
-    )
-    joined = tagged.join(
-        replicated,
-        (tagged[on] == F.col("_lk_key")) & (tagged["_salt"] == F.col("_lk_salt")),
-        "left",
-    )
+    if weight is None:
+        counts = big.where(F.col(on).isNotNull()).groupBy(F.col(on).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    else:
+        counts = table.select(F.col(key).alias("_hot_key"), F.col(weight).alias("_rows"))
+    hot = hot_keys(counts, "_hot_key", hot_rows)
+    tagged = salted(big, on, hot)
+    replicated = right.join(F.broadcast(hot), F.col("_lk_key") == F.col("_hot_key"), "left").select(
+        "_lk_key", *[F.col(name) for name in right.columns[1:]], each_salt().alias("_lk_salt"))
+    joined = tagged.join(replicated, (tagged[on] == F.col("_lk_key")) & (tagged["_salt"] == F.col("_lk_salt")), "left")
     return joined.drop("_lk_key", "_lk_salt", "_salt")
 
 
+def hot_keys(counts: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    """``(_hot_key, _hot_salts)`` for keys with more than ``hot_rows`` rows in ``_rows``: into how
+    many parts to divide each. No more than all rows divided by ``hot_rows``."""
+    return counts.where(F.col("_rows") > hot_rows).select(
+        F.col(key).alias("_hot_key"), F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_hot_salts"))
+
+
+def salted(big: DataFrame, on: str, hot: DataFrame) -> DataFrame:
+    """``big`` with ``_salt``, a number from a hash of the whole row: 0 except for hot keys,
+    and for null keys, which match nothing and only need to be spread."""
+    own = F.xxhash64(*[F.col(c) for c in big.columns])
+    salts = F.when(F.col(on).isNull(), F.lit(NULL_SALTS)).otherwise(F.coalesce("_hot_salts", F.lit(1)))
+    tagged = big.join(F.broadcast(hot), big[on] == F.col("_hot_key"), "left")
+    return tagged.withColumn("_salt", F.pmod(own, salts).cast("int")).drop("_hot_key", "_hot_salts")
+
+
+def each_salt() -> Column:
+    """A row per salt that rows of the key may carry."""
+    return F.explode(F.sequence(F.lit(0), F.coalesce("_hot_salts", F.lit(1)) - 1))
+
+
 def estimated_bytes(df: DataFrame, *string_cols: str, fixed_bytes_per_row: int = 32) -> tuple[int, int]:
     """Return (rows, estimated bytes) of ``df`` in one aggregate pass."""
     lengths = [F.coalesce(F.sum(F.octet_length(c)), F.lit(0)) for c in string_cols]
@@ -112,41 +117,19 @@ def skew_join(
     hot_key: str,
     small_bytes: int,
     hot_rows: int = DEFAULT_HOT_ROWS,
-    max_hot_keys: int = 10_000,
-    seed: int = 23,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``on`` without letting one hot key stall a task.
 
     ``small`` is broadcast when ``small_bytes`` is within budget. Otherwise the keys of
     ``hot_key`` holding more than ``hot_rows`` rows of ``big`` are found with one
-    partially aggregated count; at most the ``max_hot_keys`` hottest are kept (an
-    ordered limit, so the list that reaches the driver is bounded), their rows are
-    spread over several salts and the matching ``small`` rows replicated. Adaptive
-    execution's skew-join splitting covers whatever skew remains.
+    partially aggregated count, their rows are spread over several salts and the matching
+    ``small`` rows replicated. Rows are told apart by their columns, so count repeated
+    rows first where ``big`` holds little but its key.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError("skew_join supports inner, left and left_semi joins")
-    spark = big.sparkSession
-    limit = broadcast_limit(spark)
-    if small_bytes <= limit:
+    if small_bytes <= broadcast_limit(big.sparkSession):
         return big.join(F.broadcast(small), on, how)
-    counts = big.groupBy(hot_key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > hot_rows).select(
-        F.col(hot_key).alias("_hot"), F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_salts")
-    )
-    hot_list = hot.orderBy(F.desc("_salts")).limit(max_hot_keys).collect()
-    if not hot_list:
-        return big.join(small, on, how)
-    hot_df = spark.createDataFrame(hot_list, hot.schema)
-    salted_big = (
-        big.join(F.broadcast(hot_df), big[hot_key] == F.col("_hot"), "left")
-        .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in big.columns]), F.col("_salts")).cast("int")))
-        .drop("_hot", "_salts")
-    )
-    salted_small = (
-        small.join(F.broadcast(hot_df), small[hot_key] == F.col("_hot"), "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-        .drop("_hot", "_salts")
-    )
-    return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")
+    hot = hot_keys(big.groupBy(hot_key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col(hot_key).isNotNull()), hot_key, hot_rows)
+    copies = small.join(F.broadcast(hot), small[hot_key] == F.col("_hot_key"), "left").withColumn("_salt", each_salt())
+    return salted(big, hot_key, hot).join(copies.drop("_hot_key", "_hot_salts"), [*on, "_salt"], how).drop("_salt")

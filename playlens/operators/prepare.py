@@ -68,7 +68,8 @@ def subset_portion(train: DataFrame, held_out_users: DataFrame, fraction: float
     """Add ``portion``: ``subset`` for rows of held-out listeners or of listeners kept by
     the user hash, else ``extra``. All rows of a listener share one portion.
 
-    The held-out listener list is looked up with a size-checked broadcast join.
+    The held-out listener list is looked up with a size-checked broadcast join, or with
+    the rows of hot listeners spread over several tasks.
     """
     held = held_out_users.select(F.col("user_id").alias("_held")).distinct().withColumn("_is_held", F.lit(True))
     _, est = estimated_bytes(held, "_held")

@@ -25,21 +25,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playlens.session import broadcast_limit, ship_package
+from playlens.session import broadcast_limit, scratch_path, ship_package
 
 #: Scores held in memory at once per task (doubles): 4M is 32 MB.
 DEFAULT_BLOCK_ELEMS = 4_000_000
-#: Users per bucket and items per block in the blocked plan.
-DEFAULT_GROUP_SIDE = 20_000
+#: Users per bucket and items per block in the blocked plan. Every user gets a partial list
+#: per block, so blocks are as large as a task can hold: 250,000 vectors of rank 21 take 42 MB.
+DEFAULT_USER_SIDE, DEFAULT_ITEM_SIDE = 20_000, 250_000
 _EPS = np.finfo(np.float64).eps
 
 
@@ -96,6 +99,8 @@ def _matrix(values: pa.ListArray, rank: int, what: str) -> np.ndarray:
     if len(lengths) and (lengths.min() != rank or lengths.max() != rank):
         raise ValueError(f"{what} vectors must all have length {rank}, found {lengths.min()}..{lengths.max()}")
     flat = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    if not np.isfinite(flat).all():
+        raise ValueError(f"{what} vectors hold values that are not finite")
     return flat.reshape(len(values), rank)
 
 
@@ -186,7 +191,7 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
 def top_k(users: DataFrame, items: DataFrame, k: int, *, user_col: str = "user_id",
           item_col: str = "track_id", exclude: str | None = None,
           block_elems: int = DEFAULT_BLOCK_ELEMS, plan: str = "auto",
-          group_side: int = DEFAULT_GROUP_SIDE) -> DataFrame:
+          user_side: int = DEFAULT_USER_SIDE, item_side: int = DEFAULT_ITEM_SIDE) -> DataFrame:
     """Top ``k`` items per (model, user).
 
     ``users``: ``model_name, <user_col>, features`` and optionally ``exclude``, an
@@ -196,23 +201,23 @@ def top_k(users: DataFrame, items: DataFrame, k: int, *, user_col: str = "user_i
     ids best first, their exact scores, and the number of candidate items.
 
     ``plan`` is ``auto`` (broadcast when the item vectors fit the budget), ``broadcast``
-    or ``blocked``; ``group_side`` bounds users and items per co-group of the blocked plan.
+    (an error when they don't) or ``blocked``; ``user_side`` and ``item_side`` bound the users
+    and items per co-group of the blocked plan.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     cols = ["model_name", user_col, "features"] + ([exclude] if exclude else [])
     spark = users.sparkSession
     # Scoring costs about (items x rank) multiply-adds per user row, far more than
-    # moving the row, so user rows are hash-spread over every core before scoring.
-    users = users.select(*cols).repartition(spark.sparkContext.defaultParallelism, "model_name", user_col)
+    # moving the row, so user rows are hash-spread before scoring, over as many tasks as
+    # the session shuffles into; adaptive execution would merge such small rows.
+    users = users.select(*cols).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "model_name", user_col)
     items = items.select("model_name", item_col, "features")
     ship_package(spark)
-    if plan == "auto":
-        return _top_k_packed(users, items, k, user_col, item_col, exclude, block_elems)
-    if plan == "broadcast":
-        return _top_k_broadcast(users, items, k, user_col, item_col, exclude, block_elems)
+    if plan in ("auto", "broadcast"):
+        return _top_k_packed(users, items, k, user_col, item_col, exclude, block_elems, user_side, item_side, plan)
     if plan == "blocked":
-        return _top_k_blocked(users, items, k, user_col, item_col, exclude, block_elems, group_side)
+        return _top_k_blocked(users, items, k, user_col, item_col, exclude, block_elems, user_side, item_side)
     raise ValueError(f"unknown plan {plan!r}")
 
 
@@ -234,37 +239,49 @@ def pack_models(sizes: dict[str, int], budget: int) -> tuple[list[list[str]], li
     return [members for _, members in groups], oversized
 
 
-def _top_k_packed(users, items, k, user_col, item_col, exclude, block_elems) -> DataFrame:
-    """Broadcast plan per group of models whose item matrices fit the budget together;
-    blocked plan for any model too large to broadcast on its own."""
-    spark = users.sparkSession
+def model_bytes(items: DataFrame) -> dict[str, int]:
+    """Estimated memory of each model's item vectors."""
     per_model = items.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.size("features")), F.lit(0)).alias("elems")
     ).collect()
-    sizes = {r["model_name"]: 8 * int(r["elems"]) + 48 * int(r["n"]) for r in per_model}
+    return {r["model_name"]: 8 * int(r["elems"]) + 48 * int(r["n"]) for r in per_model}
+
+
+def _top_k_packed(users, items, k, user_col, item_col, exclude, block_elems, user_side, item_side, plan) -> DataFrame:
+    """Broadcast plan per group of models whose item matrices fit the budget together;
+    blocked plan for any model too large to broadcast on its own.
+
+    With more than one group, each is finished and its broadcast removed before the next,
+    so executors never hold more than the budget.
+    """
+    spark = users.sparkSession
+    sizes = model_bytes(items)
     groups, oversized = pack_models(sizes, broadcast_limit(spark))
+    if oversized and plan == "broadcast":
+        raise ValueError(f"item vectors exceed the broadcast budget: {', '.join(oversized)}")
+    if len(groups) <= 1 and not oversized:
+        return _top_k_broadcast(users, items, k, user_col, item_col, exclude, block_elems)[0]
     parts = []
-    if len(groups) == 1 and not oversized:
-        return _top_k_broadcast(users, items, k, user_col, item_col, exclude, block_elems)
     for members in groups:
         pick = F.col("model_name").isin(members)
-        parts.append(_top_k_broadcast(users.where(pick), items.where(pick), k, user_col, item_col, exclude,
-                                      block_elems))
+        part, shared = _top_k_broadcast(users.where(pick), items.where(pick), k, user_col, item_col, exclude, block_elems)
+        table = scratch_path(spark, "top-k")
+        part.write.parquet(table)
+        shared.destroy()
+        parts.append(spark.read.schema(part.schema).parquet(table))
     if oversized:
         pick = F.col("model_name").isin(oversized)
         parts.append(_top_k_blocked(users.where(pick), items.where(pick), k, user_col, item_col, exclude,
-                                    block_elems))
+                                    block_elems, user_side, item_side))
     # Users of a model without item vectors still get their (empty) list.
     known = F.col("model_name").isin(list(sizes))
     parts.append(_top_k_broadcast(users.where(~known), items.where(F.lit(False)), k, user_col, item_col,
-                                  exclude, block_elems))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+                                  exclude, block_elems)[0])
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _top_k_broadcast(users, items, k, user_col, item_col, exclude, block_elems) -> DataFrame:
+def _top_k_broadcast(users, items, k, user_col, item_col, exclude, block_elems) -> tuple[DataFrame, Broadcast]:
+    """The lists, and the broadcast item vectors they need until they have been computed."""
     spark = users.sparkSession
     table = items.toArrow()
     matrices = {}
@@ -294,18 +311,17 @@ def _top_k_broadcast(users, items, k, user_col, item_col, exclude, block_elems)
                 part = tbl.filter(pc.equal(tbl.column("model_name"), m))
                 yield _score_users(part, built.get(m), k, exclude, block_elems, user_col, item_type)
 
-    return users.mapInArrow(score, schema)
+    return users.mapInArrow(score, schema), shared
 
 
-def _top_k_blocked(users, items, k, user_col, item_col, exclude, block_elems,
-                   group_side: int = DEFAULT_GROUP_SIDE) -> DataFrame:
+def _top_k_blocked(users, items, k, user_col, item_col, exclude, block_elems, user_side, item_side) -> DataFrame:
     counts = items.groupBy("model_name").count().agg(F.max("count")).first()[0] or 0
     n_users = users.count()
-    # Each co-group holds up to group_side users and group_side items and is scored in
+    # Each co-group holds about user_side users and item_side items and is scored in
     # chunks of block_elems, so its memory stays bounded; larger groups mean fewer
     # copies (users are copied once per item block, items once per user bucket).
-    n_blocks = max(1, math.ceil(counts / group_side))
-    n_buckets = max(1, math.ceil(n_users / group_side))
+    n_blocks = max(1, math.ceil(counts / item_side))
+    n_buckets = max(1, math.ceil(n_users / user_side))
     users_rep = (
         users.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
         .withColumn("_bucket", F.pmod(F.xxhash64(user_col), F.lit(n_buckets)))
@@ -319,12 +335,12 @@ def _top_k_blocked(users, items, k, user_col, item_col, exclude, block_elems,
     user_fields = [
         pa.field("model_name", pa.string()),
         pa.field(user_col, _arrow_type(users.schema[user_col].dataType)),
-        pa.field("features", pa.list_(pa.float32())),
+        pa.field("features", pa.list_(pa.float64())),
     ]
     if exclude:
         user_fields.append(pa.field(exclude, pa.list_(item_type)))
     user_schema = pa.schema(user_fields)
-    item_schema = pa.schema([pa.field(item_col, item_type), pa.field("features", pa.list_(pa.float32()))])
+    item_schema = pa.schema([pa.field(item_col, item_type), pa.field("features", pa.list_(pa.float64()))])
 
     def score(u: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
         ut = pa.Table.from_pandas(u[user_schema.names], schema=user_schema, preserve_index=False)

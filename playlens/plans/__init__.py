@@ -13,6 +13,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         dictionaries,
         encoding,
         evaluation,
+        foldin,
         model_store,
         preparation,
         recommendations,
@@ -21,17 +22,18 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         training,
     )
 
-    modules = (dictionaries, encoding, evaluation, model_store, preparation, recommendations, runlog, scoring,
+    modules = (dictionaries, encoding, evaluation, foldin, model_store, preparation, recommendations, runlog, scoring,
                training)
     names = {
         dictionaries: ("user_dictionary", "track_dictionary_from_plays", "track_dictionary_from_catalogue",
-                       "catalogue_track_keys", "dictionary_roundtrip"),
+                       "catalogue_track_keys", "catalogue_latest", "dictionary_roundtrip"),
         encoding: ("encode_plays_strict", "encode_plays_skip", "encode_plays_keep", "decode_interactions",
                    "encoded_table_roundtrip", "encode_training_plays", "encode_held_out_splits",
                    "encode_training_subset", "training_subset", "rating_triples", "drop_low_counts", "log_counts"),
         preparation: ("ingest_plays", "sample_plays", "split_plays", "held_out_users", "play_count_profile",
                       "split_overlap_check", "truth_sets", "evaluation_users"),
-        runlog: ("model_manifest", "resume_training_grid", "resume_evaluation_sweep"),
+        runlog: ("model_manifest",),
+        foldin: ("fold_in_new_plays", "similar_tracks"),
         model_store: ("validate_model_store", "model_store_roundtrip"),
         recommendations: ("factor_top_k", "flatten_recommendations", "top_k_unseen", "ranked_lists_with_truth",
                           "predicted_sets_with_truth", "recommend_new_tracks", "seen_in_recommendations",
@@ -40,8 +42,9 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
                   "mean_squared_error"),
         evaluation: ("precision_at_k", "mean_average_precision", "per_user_ranking_metrics", "set_metrics_swapped",
                      "validation_sweep", "validation_sweep_unseen", "validation_sweep_v1", "test_shortlist_eval",
-                     "test_shortlist_eval_v1", "best_model_per_variant", "metrics_report", "popularity_baseline"),
+                     "test_shortlist_eval_v1", "best_model_per_variant", "metrics_report", "popularity_baseline",
+                     "resume_evaluation_sweep", "grid_sweep_from_store"),
         training: ("als_fit", "als_quick_fit", "train_als_grid", "train_count_variants", "holdout_experiment",
-                   "toy_in_sample_run", "sampled_smoke_run"),
+                   "toy_in_sample_run", "sampled_smoke_run", "resume_training_grid"),
     }
     return {name: getattr(module, name) for module in modules for name in names[module]}

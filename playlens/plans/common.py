@@ -59,15 +59,16 @@ def seen_tracks(train: DataFrame, listeners: DataFrame) -> DataFrame:
 
 def recommend(spark: SparkSession, root: str, *, model: str | None = None, split: str = "validation",
               k: int = DEFAULT_K, exclude_seen: bool = False, plan: str = "auto",
-              vectors: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+              vectors: tuple[DataFrame, DataFrame] | None = None, listeners: DataFrame | None = None) -> DataFrame:
     """Top-``k`` lists for the listeners of ``split`` that have a vector of the model.
 
     ``model=None`` scores every saved model in one pass. With ``exclude_seen``, tracks
     the listener has in any training row are left out before ranking, so lists stay
     full length whenever enough unseen tracks exist. ``vectors`` (user and track vector
-    tables, for instance from a model store) replaces the factor tables under ``root``.
+    tables, for instance from a model store) replaces the factor tables under ``root``,
+    and ``listeners`` (with a ``user_id`` column) those of ``split``.
     """
-    plays = read_plays(spark, root, split)
+    plays = read_plays(spark, root, split) if listeners is None else listeners
     if vectors is None:
         all_users, all_tracks = user_vectors(spark, root, model), track_vectors(spark, root, model)
     else:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playlens.operators.dictionary import Dictionary, fit_dictionary, load_dictionary, save_dictionary
 from playlens.session import scratch_path
-from playlens.sources.tables import read_catalogue, read_plays
+from playlens.sources.tables import read_catalogue, read_plays, read_table
 
 # Reference SQL: the listener dictionary fitted on training plays.
 USER_DICTIONARY_SQL = """
@@ -88,3 +88,21 @@ def dictionary_roundtrip(spark: SparkSession, root: str, location: str | None =
     return users.table.select(F.lit("user").alias("dictionary"), "key", "idx").unionByName(
         tracks.table.select(F.lit("track").alias("dictionary"), "key", "idx")
     )
+
+
+# Reference SQL: every track as its last delivery states it.
+CATALOGUE_LATEST_SQL = """
+SELECT track_id, title, artist_id, artist_name, release, year, duration
+FROM (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY revision_id DESC) AS r FROM track_revisions) WHERE r = 1
+"""
+
+
+def catalogue_latest(spark: SparkSession, root: str) -> DataFrame:
+    """One row per track as its latest delivery states it, nulls included.
+
+    The latest row is kept by an aggregate, so a track delivered again and again is reduced
+    to one row per task before the shuffle.
+    """
+    stated = F.struct("title", "artist_id", "artist_name", "release", "year", "duration")
+    latest = read_table(spark, root, "track_revisions").groupBy("track_id").agg(F.max_by(stated, "revision_id").alias("latest"))
+    return latest.select("track_id", "latest.*")

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from playlens.functions import parse_model_name, shortest_decimal, variant_of
 from playlens.operators.metrics import per_user_metrics, summarize, truth_sets
-from playlens.plans.common import DEFAULT_K, DEFAULT_MODEL, model_names, recommend
+from playlens.plans.common import DEFAULT_K, DEFAULT_MODEL, model_names, recommend, track_vectors, user_vectors
+from playlens.plans.runlog import pending_evaluation
+from playlens.plans.training import train_sweep
 from playlens.session import scratch_path
 from playlens.sources.model_store import ModelStore
 from playlens.sources.run_log import RunLog
@@ -137,30 +139,34 @@ FROM ({_swapped_per_user_sql(_ONE_MODEL, "plays_validation", DEFAULT_K)}) GROUP
 
 # Reference SQL: precision at 500 and MAP of every model on validation listeners.
 VALIDATION_SWEEP_SQL = f"""
-SELECT model_name, count(*) AS n_users, sum(hits) / ({DEFAULT_K} * count(*)) AS precision_at_k,
+SELECT model_name, count(hits) AS n_users, sum(hits) / ({DEFAULT_K} * nullif(count(hits), 0)) AS precision_at_k,
        avg(average_precision) AS mean_average_precision
-FROM ({_per_user_sql("TRUE", "plays_validation", DEFAULT_K)}) GROUP BY model_name
+FROM (SELECT DISTINCT model_name FROM user_factors)
+LEFT JOIN ({_per_user_sql("TRUE", "plays_validation", DEFAULT_K)}) USING (model_name) GROUP BY model_name
 """
 
 # Reference SQL: the sweep with already-heard tracks left out of every list.
 VALIDATION_SWEEP_UNSEEN_SQL = f"""
-SELECT model_name, count(*) AS n_users, sum(hits) / ({DEFAULT_K} * count(*)) AS precision_at_k,
+SELECT model_name, count(hits) AS n_users, sum(hits) / ({DEFAULT_K} * nullif(count(hits), 0)) AS precision_at_k,
        avg(average_precision) AS mean_average_precision
-FROM ({_per_user_sql("TRUE", "plays_validation", DEFAULT_K, unseen=True)}) GROUP BY model_name
+FROM (SELECT DISTINCT model_name FROM user_factors)
+LEFT JOIN ({_per_user_sql("TRUE", "plays_validation", DEFAULT_K, unseen=True)}) USING (model_name) GROUP BY model_name
 """
 
 # Reference SQL: set-based swapped-role metrics for every model.
 VALIDATION_SWEEP_V1_SQL = f"""
-SELECT model_name, count(*) AS n_users, sum(hits) / ({DEFAULT_K} * count(*)) AS precision_at_k,
+SELECT model_name, count(hits) AS n_users, sum(hits) / ({DEFAULT_K} * nullif(count(hits), 0)) AS precision_at_k,
        avg(average_precision) AS mean_average_precision
-FROM ({_swapped_per_user_sql("TRUE", "plays_validation", DEFAULT_K)}) GROUP BY model_name
+FROM (SELECT DISTINCT model_name FROM user_factors)
+LEFT JOIN ({_swapped_per_user_sql("TRUE", "plays_validation", DEFAULT_K)}) USING (model_name) GROUP BY model_name
 """
 
 # Reference SQL: swapped-role metrics for every model on the test split.
 TEST_SHORTLIST_EVAL_V1_SQL = f"""
-SELECT model_name, count(*) AS n_users, sum(hits) / ({DEFAULT_K} * count(*)) AS precision_at_k,
+SELECT model_name, count(hits) AS n_users, sum(hits) / ({DEFAULT_K} * nullif(count(hits), 0)) AS precision_at_k,
        avg(average_precision) AS mean_average_precision
-FROM ({_swapped_per_user_sql("TRUE", "plays_test", DEFAULT_K)}) GROUP BY model_name
+FROM (SELECT DISTINCT model_name FROM user_factors)
+LEFT JOIN ({_swapped_per_user_sql("TRUE", "plays_test", DEFAULT_K)}) USING (model_name) GROUP BY model_name
 """
 
 # Reference SQL: models ranked within their variant by validation MAP.
@@ -208,12 +214,15 @@ SELECT model_name, 3, 'Mean Average Precision: ' || mean_average_precision::VARC
 
 def per_user_evaluation(spark: SparkSession, root: str, *, model: str | None = DEFAULT_MODEL,
                         split: str = "validation", k: int = DEFAULT_K, exclude_seen: bool = False,
-                        swapped: bool = False, vectors: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+                        swapped: bool = False, vectors: tuple[DataFrame, DataFrame] | None = None,
+                        truth: DataFrame | None = None) -> DataFrame:
     """Per (model, listener) metrics: ``model_name, user_id, n_relevant, hits,
     precision_at_k, average_precision``. ``model=None`` evaluates every saved model;
-    ``vectors`` replaces the factor tables (see :func:`playlens.plans.common.recommend`)."""
-    recs = recommend(spark, root, model=model, split=split, k=k, exclude_seen=exclude_seen, vectors=vectors)
-    truth = truth_sets(read_plays(spark, root, split))
+    ``vectors`` replaces the factor tables (see :func:`playlens.plans.common.recommend`)
+    and ``truth`` the listeners of ``split`` with their relevant sets."""
+    if truth is None:
+        truth = truth_sets(read_plays(spark, root, split))
+    recs = recommend(spark, root, model=model, k=k, exclude_seen=exclude_seen, vectors=vectors, listeners=truth)
     joined = recs.join(truth, "user_id", "left").withColumn(
         "relevant", F.coalesce(F.col("relevant"), F.array().cast("array<string>"))
     )
@@ -255,9 +264,12 @@ def set_metrics_swapped(spark: SparkSession, root: str, model: str = DEFAULT_MOD
 def evaluate_all(spark: SparkSession, root: str, *, split: str = "validation", k: int = DEFAULT_K,
                  exclude_seen: bool = False, swapped: bool = False) -> DataFrame:
     """``model_name, n_users, precision_at_k, mean_average_precision`` for every model,
-    in one pass over the listeners (no per-model persistence)."""
-    return summarize(per_user_evaluation(spark, root, model=None, split=split, k=k,
-                                         exclude_seen=exclude_seen, swapped=swapped), k)
+    in one pass over the listeners (no per-model persistence). A model that has vectors but
+    no listener to evaluate has 0 users and no metrics."""
+    metrics = summarize(per_user_evaluation(spark, root, model=None, split=split, k=k,
+                                            exclude_seen=exclude_seen, swapped=swapped), k)
+    return model_names(spark, root).join(metrics, "model_name", "left").select(
+        "model_name", F.coalesce("n_users", F.lit(0)).cast("bigint").alias("n_users"), "precision_at_k", "mean_average_precision")
 
 
 def report_lines(metrics: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -287,16 +299,20 @@ def write_report(spark: SparkSession, metrics: DataFrame, location: str, k: int
     publish(spark, text, location, mode="overwrite", fmt="text")
 
 
+METRICS = "model_name string, n_users bigint, precision_at_k double, mean_average_precision double"
+
+
 def run_sweep(spark: SparkSession, root: str, out_dir: str, *, split: str = "validation", k: int = DEFAULT_K,
-              exclude_seen: bool = False, swapped: bool = False, models: list[str] | None = None,
-              store: ModelStore | None = None) -> DataFrame:
+              exclude_seen: bool = False, swapped: bool = False, catalogue_only: bool = False,
+              models: list[str] | None = None, store: ModelStore | None = None) -> DataFrame:
     """Evaluate every model (or ``models``) one at a time, in ascending name order.
 
-    Each model's metrics row is appended to ``<out_dir>/metrics`` as soon as it is
-    computed, and ``<out_dir>/report`` is re-rendered; models already present in the
-    metrics table are skipped, so a restarted sweep evaluates exactly the rest.
-    ``eval_started`` and ``eval_finished`` events go to ``<out_dir>/_runs``. With
-    ``store`` the models come from a model store instead of the factor tables.
+    Each model's metrics row is appended to ``<out_dir>/metrics`` with the settings it was
+    computed under as soon as it is known, and ``<out_dir>/report`` is re-rendered. A restart
+    skips models that have metrics under the same settings. ``eval_started``, then
+    ``eval_finished`` or, for a model without vectors, ``eval_failed`` go to
+    ``<out_dir>/_runs``. With ``store`` the models come from a model store instead of the
+    factor tables; with ``catalogue_only`` plays of tracks outside the catalogue don't count.
     """
     metrics_path = f"{out_dir}/metrics"
     log = RunLog(spark, f"{out_dir}/_runs")
@@ -305,38 +321,45 @@ def run_sweep(spark: SparkSession, root: str, out_dir: str, *, split: str = "val
             models = store.models()
         else:
             models = [r["model_name"] for r in model_names(spark, root).orderBy("model_name").collect()]
-    done: set[str] = set()
-    if path_exists(spark, metrics_path):
-        done = {r["model_name"] for r in spark.read.parquet(metrics_path).select("model_name").distinct().collect()}
-    evaluated = 0
-    for name in sorted(models):
-        if name in done:
-            continue
-        evaluated += 1
+    settings = {"split": split, "k": k, "exclude_seen": exclude_seen, "swapped": swapped, "catalogue_only": catalogue_only}
+    schema = f"{METRICS}, split string, k int, exclude_seen boolean, swapped boolean, catalogue_only boolean"
+
+    def saved() -> DataFrame:
+        found = spark.read.schema(schema).parquet(metrics_path) if path_exists(spark, metrics_path) else spark.createDataFrame([], schema)
+        for name, value in settings.items():
+            found = found.where(F.col(name) == value)
+        return found.select("model_name", "n_users", "precision_at_k", "mean_average_precision")
+
+    done = {r["model_name"] for r in saved().select("model_name").distinct().collect()}
+    pending = sorted(set(models) - done)
+    if pending:
+        plays = read_plays(spark, root, split)
+        if catalogue_only:
+            plays = flag_known_tracks(plays, read_catalogue(spark, root)).where("_known_track")
+        truth_path = scratch_path(spark, "truth")
+        truth_sets(plays).write.parquet(truth_path)  # once for all models
+        truth = spark.read.parquet(truth_path)
+    for name in pending:
         attempt = log.new_attempt()
         log.log(attempt, parse_model_name(name), "eval_started", split=split)
-        vectors = None
-        if store is not None:
-            vectors = (store.vectors("user", [name]), store.vectors("track", [name]))
-        result = summarize(per_user_evaluation(spark, root, model=name, split=split, k=k,
-                                               exclude_seen=exclude_seen, swapped=swapped, vectors=vectors), k)
-        row = result.first()
-        if row is None:
-            row = {"model_name": name, "n_users": 0, "precision_at_k": None, "mean_average_precision": None}
+        if store is None:
+            vectors = user_vectors(spark, root, name), track_vectors(spark, root, name)
         else:
-            row = row.asDict()
-        append(spark.createDataFrame([row], "model_name string, n_users bigint, precision_at_k double, "
-                                            "mean_average_precision double"), metrics_path)
-        write_report(spark, spark.read.parquet(metrics_path), f"{out_dir}/report", k)
+            vectors = store.vectors("user", [name]), store.vectors("track", [name])
+        if vectors[0].isEmpty():
+            log.log(attempt, parse_model_name(name), "eval_failed", split=split, message="the model has no vectors")
+            continue
+        result = summarize(per_user_evaluation(spark, root, model=name, k=k, exclude_seen=exclude_seen, swapped=swapped,
+                                               vectors=vectors, truth=truth), k).first()
+        row = result.asDict() if result else {"model_name": name, "n_users": 0, "precision_at_k": None, "mean_average_precision": None}
+        append(spark.createDataFrame([row | settings], schema), metrics_path)
+        write_report(spark, saved(), f"{out_dir}/report", k)
         log.log(attempt, parse_model_name(name), "eval_finished", split=split)
-    if not path_exists(spark, metrics_path):
-        return spark.createDataFrame([], "model_name string, n_users bigint, precision_at_k double, "
-                                         "mean_average_precision double")
-    if not evaluated:
+    if done and not pending:
         # A stop between a metrics append and its report leaves the report one model
         # behind; a restart with nothing left to evaluate renders it again.
-        write_report(spark, spark.read.parquet(metrics_path), f"{out_dir}/report", k)
-    return spark.read.parquet(metrics_path).where(F.col("model_name").isin(models))
+        write_report(spark, saved(), f"{out_dir}/report", k)
+    return saved().where(F.col("model_name").isin(models))
 
 
 def validation_sweep(spark: SparkSession, root: str, k: int = DEFAULT_K, out_dir: str | None = None) -> DataFrame:
@@ -493,8 +516,6 @@ def run_experiment(spark: SparkSession, root: str, work_dir: str, k: int = DEFAU
     the picks on the test split. Rerunning with the same ``work_dir`` skips every model
     already trained or evaluated.
     """
-    from playlens.plans.training import train_sweep
-
     store = train_sweep(spark, root, f"{work_dir}/models", num_blocks=num_blocks)
     validation = run_sweep(spark, root, f"{work_dir}/validation", k=k, store=store)
     picks = shortlist(validation)
@@ -507,11 +528,23 @@ def run_experiment(spark: SparkSession, root: str, work_dir: str, k: int = DEFAU
     )
 
 
-def evaluate_resumed(spark: SparkSession, root: str, out_dir: str | None = None, k: int = DEFAULT_K) -> DataFrame:
-    """Evaluate on validation exactly the models the run log lists as trained but not
-    yet evaluated, in sweep order, logging ``eval_started`` / ``eval_finished`` for each;
-    returns their metrics."""
-    from playlens.plans.runlog import resume_evaluation_sweep
+def resume_evaluation_sweep(spark: SparkSession, root: str, out_dir: str | None = None, k: int = DEFAULT_K) -> DataFrame:
+    """Evaluate on validation exactly the models that the run log shows as trained but not
+    evaluated, logging each attempt; returns them as they were listed before. A listed model
+    whose vectors are gone is logged as failed and stays pending."""
+    pending = pending_evaluation(spark, root)
+    rows = pending.orderBy("position").collect()
+    run_sweep(spark, root, out_dir or scratch_path(spark, "resumed_sweep"), k=k, models=[r["model_name"] for r in rows])
+    return spark.createDataFrame(rows, pending.schema)
 
-    pending = [r["model_name"] for r in resume_evaluation_sweep(spark, root).orderBy("position").collect()]
-    return run_sweep(spark, root, out_dir or scratch_path(spark, "resumed_sweep"), k=k, models=pending)
+
+def grid_sweep_from_store(spark: SparkSession, root: str, work_dir: str | None = None, k: int = DEFAULT_K,
+                          num_blocks: int | None = None) -> DataFrame:
+    """Train the model grid, save it, read every model back from storage and report its
+    precision at k and mean average precision on validation plays of catalogue tracks.
+
+    Rerun with the same ``work_dir``, it neither fits nor evaluates a finished model again.
+    """
+    work_dir = work_dir or scratch_path(spark, "grid_sweep")
+    store = train_sweep(spark, root, f"{work_dir}/models", variants=("plain",), num_blocks=num_blocks)
+    return run_sweep(spark, root, f"{work_dir}/validation", k=k, catalogue_only=True, store=store)

@@ -152,10 +152,8 @@ def split_plays(spark: SparkSession, root: str) -> DataFrame:
 def held_out_users(spark: SparkSession, root: str) -> DataFrame:
     """Listeners of validation or test, where they occur, and their training rows.
 
-    Training rows are first reduced to held-out listeners with a semi join (the
-    listener list broadcast when its size allows, hot listeners salted otherwise), then
-    counted with map-side partial aggregation, so a hot listener costs one partial
-    count per task.
+    Training rows are counted per listener before the join, so a hot listener is one row
+    per task from the start.
     """
     held = (
         read_plays(spark, root, "validation").select("user_id", F.lit(True).alias("v"), F.lit(False).alias("t"))
@@ -163,12 +161,7 @@ def held_out_users(spark: SparkSession, root: str) -> DataFrame:
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id").agg(F.max("v").alias("in_validation"), F.max("t").alias("in_test"))
     )
-    listeners = held.select("user_id")
-    _, held_bytes = estimated_bytes(listeners, "user_id")
-    train_counts = skew_join(
-        read_plays(spark, root, "train").select("user_id"), listeners, ["user_id"], "left_semi",
-        hot_key="user_id", small_bytes=held_bytes,
-    ).groupBy("user_id").agg(F.count(F.lit(1)).alias("n_train_rows"))
+    train_counts = read_plays(spark, root, "train").groupBy("user_id").agg(F.count(F.lit(1)).alias("n_train_rows"))
     return held.join(train_counts, "user_id", "left").select(
         "user_id", "in_validation", "in_test", F.coalesce("n_train_rows", F.lit(0)).cast("bigint").alias("n_train_rows")
     )
@@ -176,25 +169,31 @@ def held_out_users(spark: SparkSession, root: str) -> DataFrame:
 
 def play_count_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per split: rows, distinct pairs, listeners and tracks, count distribution and
-    dirty rows (null tracks or counts, counts below 1, repeats, unknown tracks)."""
-    plays = flag_known_tracks(all_plays(spark, root), read_catalogue(spark, root))
-    per_row = plays.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct(F.when(F.col("track_id").isNotNull(), F.struct("user_id", "track_id"))).alias("n_pairs"),
-        F.countDistinct("user_id").alias("n_users"),
-        F.countDistinct("track_id").alias("n_tracks"),
-        F.count(F.when(F.col("track_id").isNull(), 1)).alias("n_null_track"),
-        F.count(F.when(F.col("count").isNull(), 1)).alias("n_null_count"),
-        F.count(F.when(F.col("count") < 1, 1)).alias("n_bad_count"),
-        F.count(F.when(F.col("count") == 1, 1)).alias("n_count_one"),
+    dirty rows (null tracks or counts, counts below 1, repeats, unknown tracks).
+
+    Equal rows are counted first and written once; everything else is derived from that
+    smaller table, one distinct count at a time.
+    """
+    table = scratch_path(spark, "distinct-plays")
+    all_plays(spark, root).groupBy("split", "user_id", "track_id", "count").agg(F.count(F.lit(1)).alias("n")).write.parquet(table)
+    rows = spark.read.parquet(table)
+    some = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+    counts = flag_known_tracks(rows, read_catalogue(spark, root)).groupBy("split").agg(
+        F.sum("n").alias("n_rows"),
+        some(F.col("track_id").isNull()).alias("n_null_track"),
+        some(F.col("count").isNull()).alias("n_null_count"),
+        some(F.col("count") < 1).alias("n_bad_count"),
+        some(F.col("count") == 1).alias("n_count_one"),
         F.max("count").alias("max_count"),
-        F.countDistinct(F.struct("user_id", "track_id", "count")).alias("_distinct_rows"),
-        F.count(F.when(F.col("track_id").isNotNull() & ~F.col("_known_track"), 1)).alias("n_unknown_track"),
+        (F.sum("n") - F.count(F.lit(1))).alias("n_repeated_rows"),
+        some(F.col("track_id").isNotNull() & ~F.col("_known_track")).alias("n_unknown_track"),
     )
-    return per_row.select(
-        "split", "n_rows", "n_pairs", "n_users", "n_tracks", "n_null_track", "n_null_count", "n_bad_count",
-        "n_count_one", "max_count", (F.col("n_rows") - F.col("_distinct_rows")).alias("n_repeated_rows"),
-        "n_unknown_track",
+    for name, columns in (("n_pairs", ["user_id", "track_id"]), ("n_users", ["user_id"]), ("n_tracks", ["track_id"])):
+        distinct = rows.select("split", *columns).where(F.col(columns[-1]).isNotNull()).distinct()
+        counts = counts.join(distinct.groupBy("split").agg(F.count(F.lit(1)).alias(name)), "split", "left")
+    return counts.select(
+        "split", "n_rows", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_pairs", "n_users", "n_tracks")],
+        "n_null_track", "n_null_count", "n_bad_count", "n_count_one", "max_count", "n_repeated_rows", "n_unknown_track",
     )
 
 

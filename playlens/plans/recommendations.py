@@ -184,7 +184,7 @@ def recommend_new_tracks(spark: SparkSession, root: str, model: str = DEFAULT_MO
 def seen_in_recommendations(spark: SparkSession, root: str, k: int = DEFAULT_K) -> DataFrame:
     """Per model: listeners scored, list entries, and entries the listener already heard."""
     recs = recommend(spark, root, k=k)
-    seen = seen_tracks(read_plays(spark, root, "train"), recs.select("user_id"))
+    seen = seen_tracks(read_plays(spark, root, "train"), distinct_listeners(read_plays(spark, root, "validation")))
     joined = recs.join(seen, "user_id", "left")
     per_user = joined.select(
         "model_name",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -14,6 +16,19 @@ PLAYS_SCHEMA = T.StructType(
     ]
 )
 
+#: Declared schema of the track catalogue.
+CATALOGUE_SCHEMA = T.StructType(
+    [
+        T.StructField("track_id", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("artist_id", T.StringType()),
+        T.StructField("artist_name", T.StringType()),
+        T.StructField("release", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("duration", T.DoubleType()),
+    ]
+)
+
 #: The three delivered play-count splits, by split name.
 PLAY_SPLITS = {"train": "plays_train", "validation": "plays_validation", "test": "plays_test"}
 
@@ -31,27 +46,50 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def _footer_schema(spark: SparkSession, file: str) -> str:
+    """A Parquet file's own schema, read from its footer."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, spark.sparkContext._jsc.hadoopConfiguration())
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        return reader.getFileMetaData().getSchema().toString()
+    finally:
+        reader.close()
+
+
 def check_schema(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
-    """Fail before any job runs unless ``df`` has exactly the declared columns and types."""
-    found = {f.name: f.dataType for f in df.schema.fields}
+    """Fail before any row is read unless every file of ``df`` has exactly the declared
+    columns and types.
+
+    Spark takes a table's schema from one of its files and fills columns that another lacks
+    with nulls, so all footers are read here, several at a time.
+    """
+    spark = df.sparkSession
+    files = df.inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        examples = dict(zip(pool.map(lambda file: _footer_schema(spark, file), files), files, strict=True))
     wanted = {f.name: f.dataType for f in schema.fields}
-    if found != wanted:
-        raise SchemaMismatch(f"{what}: expected columns {wanted}, found {found}")
+    for file in examples.values():
+        found = {f.name: f.dataType for f in (df if len(examples) == 1 else spark.read.parquet(file)).schema.fields}
+        if found != wanted:
+            raise SchemaMismatch(f"{what}: expected columns {wanted}, found {found} in {file}")
     return df.select(*[f.name for f in schema.fields])
 
 
 def read_plays(spark: SparkSession, root: str, split: str) -> DataFrame:
     """Read one play-count split and check it against :data:`PLAYS_SCHEMA`.
 
-    The footer schema is compared before any data is read, so a file with renamed
-    or retyped columns fails the job up front instead of producing nulls.
+    A file with renamed, missing or retyped columns fails the job up front instead of
+    producing nulls.
     """
     name = PLAY_SPLITS[split]
     return check_schema(read_table(spark, root, name), PLAYS_SCHEMA, name)
 
 
 def read_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "tracks")
+    """Read the track catalogue and check it against :data:`CATALOGUE_SCHEMA`."""
+    return check_schema(read_table(spark, root, "tracks"), CATALOGUE_SCHEMA, "tracks")
 
 
 def read_model_runs(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ import re
 import duckdb
 
 TABLES = (
-    "plays_train", "plays_validation", "plays_test", "tracks",
+    "plays_train", "plays_validation", "plays_test", "tracks", "track_revisions",
     "user_factors", "track_factors", "model_runs",
 )
 

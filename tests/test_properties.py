@@ -47,7 +47,7 @@ def test_top_k_equals_brute_force(spark, seed, n_items, n_users, rank, k, plan):
     idf = spark.createDataFrame([("m", t, f) for t, f in items],
                                 "model_name string, track_id string, features array<float>")
     got = {r["user_id"]: list(r["items"])
-           for r in top_k(udf, idf, k, exclude="seen", plan=plan, block_elems=50, group_side=7).collect()}
+           for r in top_k(udf, idf, k, exclude="seen", plan=plan, block_elems=50, user_side=7, item_side=7).collect()}
     assert got == _brute(users, items, k, seen)
 
 

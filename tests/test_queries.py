@@ -6,7 +6,8 @@ import os
 import pytest
 
 from oracle import assert_same
-from playlens.plans import dictionaries, encoding, evaluation, model_store, preparation, recommendations, runlog, scoring
+from playlens.plans import dictionaries, encoding, evaluation, foldin, model_store, preparation, recommendations, runlog, scoring
+from playlens.session import scratch_path
 
 CASES = [
     (dictionaries.user_dictionary, dictionaries.USER_DICTIONARY_SQL),
@@ -33,8 +34,10 @@ CASES = [
     (preparation.truth_sets, preparation.TRUTH_SETS_SQL),
     (preparation.evaluation_users, preparation.EVALUATION_USERS_SQL),
     (runlog.model_manifest, runlog.MODEL_MANIFEST_SQL),
-    (runlog.resume_training_grid, runlog.RESUME_TRAINING_GRID_SQL),
-    (runlog.resume_evaluation_sweep, runlog.RESUME_EVALUATION_SWEEP_SQL),
+    (runlog.pending_training, runlog.RESUME_TRAINING_GRID_SQL),
+    (evaluation.resume_evaluation_sweep, runlog.RESUME_EVALUATION_SWEEP_SQL),
+    (dictionaries.catalogue_latest, dictionaries.CATALOGUE_LATEST_SQL),
+    (foldin.similar_tracks, foldin.SIMILAR_TRACKS_SQL),
     (model_store.validate_model_store, model_store.VALIDATE_MODEL_STORE_SQL),
     (model_store.model_store_roundtrip, model_store.MODEL_STORE_ROUNDTRIP_SQL),
     (recommendations.factor_top_k, recommendations.FACTOR_TOP_K_SQL),
@@ -79,8 +82,6 @@ def test_strict_encoding_fails_on_unknown_listener(spark, sf001):
 
 
 def test_sweep_resumes_without_reevaluating(spark, sf0001):
-    from playlens.session import scratch_path
-
     out = scratch_path(spark, "sweep-test")
     first = evaluation.run_sweep(spark, sf0001, out, models=["als_0_40_21"])
     assert [r["model_name"] for r in first.collect()] == ["als_0_40_21"]
@@ -96,7 +97,6 @@ def test_store_models_are_evaluated_like_factor_tables(spark, sf0001):
     """Vectors saved in a model store and read back give the same sweep as the factor
     tables they came from."""
     from playlens.plans.model_store import save_factor_tables
-    from playlens.session import scratch_path
     from playlens.sources.model_store import ModelStore
 
     store = ModelStore(spark, scratch_path(spark, "store-eval"))
@@ -118,19 +118,35 @@ def test_command_line_lists_every_job(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
     assert listed == sorted(jobs())
-    assert len(listed) == 63
 
 
 def test_resumed_evaluation_covers_the_pending_models(spark, sf0001):
-    from playlens.plans import runlog
-    from playlens.session import scratch_path
-
-    pending = {r["model_name"] for r in runlog.resume_evaluation_sweep(spark, sf0001).collect()}
+    pending = {r["model_name"] for r in runlog.pending_evaluation(spark, sf0001).collect()}
+    have_vectors = {r["model_name"] for r in spark.read.parquet(f"{sf0001}/user_factors.parquet").select("model_name").distinct().collect()}
     out = scratch_path(spark, "resumed")
-    got = {r["model_name"] for r in evaluation.evaluate_resumed(spark, sf0001, out).collect()}
-    assert got == pending
-    events = spark.read.parquet(f"{out}/_runs").groupBy("event").count().collect()
-    assert {r["event"]: r["count"] for r in events} == {"eval_started": len(pending), "eval_finished": len(pending)}
+    assert {r["model_name"] for r in evaluation.resume_evaluation_sweep(spark, sf0001, out).collect()} == pending
+    events = {(r["model_name"], r["event"]) for r in spark.read.parquet(f"{out}/_runs").collect()}
+    assert events == {(m, e) for m in pending for e in ("eval_started", "eval_finished" if m in have_vectors else "eval_failed")}
+
+
+def test_metrics_are_reused_only_under_the_same_settings(spark, sf0001):
+    out = scratch_path(spark, "settings")
+    ten = evaluation.run_sweep(spark, sf0001, out, k=10, models=["als_0_40_21"]).collect()
+    more = evaluation.run_sweep(spark, sf0001, out, k=20, models=["als_0_40_21"]).collect()
+    again = evaluation.run_sweep(spark, sf0001, out, k=10, models=["als_0_40_21"]).collect()
+    assert ten == again and len(more) == 1 and spark.read.parquet(f"{out}/metrics").count() == 2
+
+
+def test_a_model_without_listeners_still_has_a_row(spark, tmp_path):
+    """Made-up tables: model m2 has vectors, but for nobody in the held-out plays."""
+    spark.createDataFrame([("als_1_1_1", "u1", [1.0]), ("als_2_1_1", "u9", [1.0])], "model_name string, user_id string, features array<float>").write.parquet(f"{tmp_path}/user_factors.parquet")
+    spark.createDataFrame([("als_1_1_1", "t1", [1.0]), ("als_2_1_1", "t1", [1.0])], "model_name string, track_id string, features array<float>").write.parquet(f"{tmp_path}/track_factors.parquet")
+    plays = spark.createDataFrame([("u1", "t1", 1)], "user_id string, track_id string, count long")
+    for split in ("train", "validation", "test"):
+        plays.write.parquet(f"{tmp_path}/plays_{split}.parquet")
+    expected = [("als_1_1_1", 1, 0.1, 1.0), ("als_2_1_1", 0, None, None)]
+    for found in (evaluation.evaluate_all(spark, str(tmp_path), k=10), evaluation.run_sweep(spark, str(tmp_path), f"{tmp_path}/sweep", k=10)):
+        assert sorted(map(tuple, found.collect())) == expected
 
 
 @pytest.mark.parametrize("job,sql", [

@@ -44,7 +44,7 @@ def test_top_k_matches_brute_force_with_ties(spark, plan):
     idf = spark.createDataFrame(items, ITEM_SCHEMA)
     udf = spark.createDataFrame(users, USER_SCHEMA)
     k = 7
-    recs = top_k(udf, idf, k, plan=plan, block_elems=400, group_side=20).collect()
+    recs = top_k(udf, idf, k, plan=plan, block_elems=400, user_side=20, item_side=20).collect()
     expected = _brute(items, users, k)
     got = {(r["model_name"], r["user_id"]): list(zip(r["items"], r["scores"])) for r in recs}
     assert set(got) == set(expected)
@@ -61,7 +61,7 @@ def test_exclusion_keeps_lists_full(spark, plan):
     udf = spark.createDataFrame([(m, u, f, sorted(exclude[u])) for m, u, f in users],
                                 USER_SCHEMA + ", seen array<string>")
     idf = spark.createDataFrame(items, ITEM_SCHEMA)
-    recs = top_k(udf, idf, 10, exclude="seen", plan=plan, block_elems=500, group_side=16).collect()
+    recs = top_k(udf, idf, 10, exclude="seen", plan=plan, block_elems=500, user_side=16, item_side=16).collect()
     expected = _brute(items, users, 10, exclude)
     for r in recs:
         assert list(r["items"]) == [t for t, _ in expected[(r["model_name"], r["user_id"])]]
