@@ -33,7 +33,7 @@ from playlens.session import scratch_path, ship_package
 #: Shares of the sources in order of their names, repeating; how often a source is used at most.
 WEIGHTS, MOST_REPEATS = (5, 2, 1), 3
 #: Words in a block, blocks in an output shard, documents packed by one task at a time.
-BLOCK_WORDS, SHARD_BLOCKS, BUCKET_DOCS = 64, 1 << 20, 50_000
+BLOCK_WORDS, SHARD_BLOCKS, BUCKET_DOCS = 64, 1 << 20, 2_000
 #: More sources than this are refused, as a row for each passes through the driver.
 MOST_SOURCES = 100_000
 
@@ -160,7 +160,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
              .select("s", "bucket", "block", "id", "print", F.greatest(start - F.col("at"), F.lit(0)).alias("first"),
                      (F.least(stop, F.col("at") + F.col("size")) - F.greatest(start, F.col("at"))).alias("words"))
              .join(bases, ["s", "bucket"]).withColumn("block", F.col("base") + F.col("block")))
-    pieces = slots.join(parts, ["s", "block"]).select("shard", "slot", "turn", "id", "print", "first", "words")
+    # Spark can't tell how many slots there are, so it is told not to broadcast them.
+    pieces = slots.hint("merge").join(parts, ["s", "block"]).select("shard", "slot", "turn", "id", "print", "first", "words")
     return Mix(placed.select("id", "print", "size", "source_size", "target"), pieces)
 
 
