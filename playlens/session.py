@@ -51,9 +51,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+_RUN_FOLDERS: dict[tuple[str, str], str] = {}
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused location under the checkpoint folder for a job's written tables."""
-    return f"{checkpoint_dir(spark)}/playlens/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unused location under the checkpoint folder for a job's written tables.
+
+    All of an application's scratch tables share a folder of its own, which is removed when
+    the application's JVM ends; until then results may still read them.
+    """
+    key = spark.sparkContext.applicationId, checkpoint_dir(spark)
+    if key not in _RUN_FOLDERS:
+        folder = f"{key[1]}/playlens/run-{uuid.uuid4().hex[:12]}"
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        store.mkdirs(path)
+        store.deleteOnExit(path)
+        _RUN_FOLDERS[key] = folder
+    return f"{_RUN_FOLDERS[key]}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def build_session(master: str | None = None, app_name: str = "playlens", **conf: str) -> SparkSession:

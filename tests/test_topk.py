@@ -112,3 +112,26 @@ def test_packed_plan_matches_single_broadcast(spark):
     finally:
         spark.conf.unset("playlens.broadcastBytes")
     assert packed == whole
+
+
+def test_many_models_under_a_small_budget(spark):
+    """Groups of models take turns in the broadcast; the lists stay those of single models."""
+    items = [(f"m{m}", f"t{t}", [float((t * 7 + m) % 11), 1.0]) for m in range(9) for t in range(12)]
+    users = [(f"m{m}", f"u{u}", [1.0, float(u)]) for m in range(9) for u in range(4)]
+    idf, udf = spark.createDataFrame(items, ITEM_SCHEMA), spark.createDataFrame(users, USER_SCHEMA)
+    spark.conf.set("playlens.broadcastBytes", "2500")  # three models of 768 bytes each
+    try:
+        found = {(r["model_name"], r["user_id"]): list(r["items"]) for r in top_k(udf, idf, 3).collect()}
+    finally:
+        spark.conf.unset("playlens.broadcastBytes")
+    for m, u, (a, b) in users:
+        own = sorted((-(a * f[0] + b * f[1]), t) for name, t, f in items if name == m)
+        assert found[m, u] == [t for _, t in own[:3]]
+
+
+@pytest.mark.parametrize("plan", ["broadcast", "blocked"])
+def test_values_that_are_not_finite_are_an_error(spark, plan):
+    idf = spark.createDataFrame([("m", "t1", [1.0]), ("m", "t2", [float("nan")])], ITEM_SCHEMA)
+    udf = spark.createDataFrame([("m", "u", [1.0])], USER_SCHEMA)
+    with pytest.raises(Exception, match="not finite"):
+        top_k(udf, idf, 1, plan=plan).collect()

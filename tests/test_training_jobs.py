@@ -4,9 +4,14 @@ samples and display lists."""
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from playlens.plans import encoding, preparation, recommendations, training
+from playlens.operators.als import SingularSystemError, blocks_for, fit_als
+from playlens.plans import encoding, evaluation, preparation, recommendations, runlog, training
+from playlens.sources.model_store import ModelStore
+from playlens.sources.run_log import RUN_LOG_SCHEMA
+from playlens.sources.tables import CATALOGUE_SCHEMA
 
 
 def test_als_fit_covers_the_input_and_solves_the_normal_equations(spark, sf0001):
@@ -87,3 +92,82 @@ def test_new_tracks_are_the_unseen_lists_with_catalogue_fields(spark, sf001):
     for r in new:
         per_user.setdefault(r["user_id"], []).append(r["track_id"])
     assert all(len(v) == len(set(v)) for v in per_user.values())
+
+
+def _clusters(spark, folder):
+    """Made-up plays in which listeners and tracks of the same cluster (mod 4) go together."""
+    schema = "user_id string, track_id string, count long"
+    train, held = [], []
+    for u in range(80):
+        for t in range(60):
+            if u % 4 == t % 4:
+                (held if (u // 4 + t // 4) % 5 == 0 else train).append((f"u{u}", f"t{t:02}", 1 + (u + t) % 3))
+    for split, rows in (("train", train), ("validation", held), ("test", held)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/plays_{split}.parquet")
+    catalogue = [(f"t{t:02}", f"title {t}", "a", "artist", "r", 2000, 1.0) for t in range(60)]
+    spark.createDataFrame(catalogue, CATALOGUE_SCHEMA).write.parquet(f"{folder}/tracks.parquet")
+    spark.createDataFrame([], RUN_LOG_SCHEMA).write.parquet(f"{folder}/model_runs.parquet")
+    return train
+
+
+def test_grid_is_trained_saved_read_back_and_evaluated_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runlog, "GRID_RANKS", (2, 4))
+    monkeypatch.setattr(runlog, "GRID_REG_PARAMS", (1.0, 2.0))
+    train = _clusters(spark, tmp_path)
+    found = {r["model_name"]: r for r in evaluation.grid_sweep_from_store(spark, str(tmp_path), f"{tmp_path}/work", k=5).collect()}
+    assert len(found) == 2 * 3 * 2 and {r["n_users"] for r in found.values()} == {80}
+    baseline = evaluation.popularity_baseline(spark, str(tmp_path), k=5).first()
+    assert max(r["mean_average_precision"] for r in found.values()) > baseline["mean_average_precision"]
+
+    events = spark.read.parquet(f"{tmp_path}/work/models/_runs").count()
+    grid = training.train_als_grid(spark, str(tmp_path), f"{tmp_path}/work/models").collect()
+    assert {r["model_name"] for r in grid} == set(found)
+    assert {(r["n_user_factors"], r["n_track_factors"]) for r in grid} == {(len({u for u, _, _ in train}), len({t for _, t, _ in train}))}
+    assert spark.read.parquet(f"{tmp_path}/work/models/_runs").count() == events  # the restart fitted nothing
+    again = evaluation.grid_sweep_from_store(spark, str(tmp_path), f"{tmp_path}/work", k=5).collect()
+    assert {r["model_name"]: r for r in again} == found
+
+
+def test_resumed_training_fits_what_the_log_lacks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runlog, "GRID_RANKS", (2,))
+    monkeypatch.setattr(runlog, "VARIANTS", (("log", 1.0, 20.0, 2),))
+    _clusters(spark, tmp_path)
+    rows = [(i, i, name, "plain", 0.0, 1.0, 2, 5, None, "train_finished", None, None, None)
+            for i, (name, *_) in enumerate(runlog.sweep_plan()) if name not in ("als_50_20_2", "log_als_1_20_2")]
+    spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.mode("append").parquet(f"{tmp_path}/model_runs.parquet")
+    listed = training.resume_training_grid(spark, str(tmp_path), f"{tmp_path}/store").collect()
+    assert [(r["model_name"], r["position"]) for r in listed] == [("als_50_20_2", 5), ("log_als_1_20_2", 10)]
+    assert sorted(ModelStore(spark, f"{tmp_path}/store").models()) == ["als_50_20_2", "log_als_1_20_2"]
+
+
+def test_failed_fits_are_named_after_the_others_have_finished(spark, tmp_path, monkeypatch):
+    _clusters(spark, tmp_path)
+    monkeypatch.setattr(runlog, "VARIANTS", (("filter", 0.0, 20.0, 50), ("log", 1.0, 20.0, 2)))
+
+    def fit(ratings, config, **options):
+        if config.rank == 50:
+            raise SingularSystemError("no unique solution")
+        return fit_als(ratings, config, **options)
+
+    monkeypatch.setattr(training, "fit_als", fit)
+    with pytest.raises(training.TrainingFailed, match="filter_als_0_20_50") as failure:
+        training.train_count_variants(spark, str(tmp_path), f"{tmp_path}/store")
+    assert "log_als" not in str(failure.value)
+    assert ModelStore(spark, f"{tmp_path}/store").models() == ["log_als_1_20_2"]
+
+
+def test_quick_fit_has_a_vector_for_every_id(spark, tmp_path):
+    train = _clusters(spark, tmp_path)
+    first, second = ({(r["side"], r["id"]): r["features"] for r in training.als_quick_fit(spark, str(tmp_path)).collect()} for _ in range(2))
+    assert first == second and all(len(v) == 10 for v in first.values())
+    assert len(first) == len({u for u, _, _ in train}) + len({t for _, t, _ in train})
+
+
+def test_blocks_follow_from_the_input():
+    assert [blocks_for(n) for n in (0, 20_000_000, 20_000_001)] == [10, 10, 11]
+
+
+def test_smoke_run_measures_a_precision_on_a_large_sample(spark, tmp_path):
+    _clusters(spark, tmp_path)
+    row = training.sampled_smoke_run(spark, str(tmp_path), fraction=0.5, k=5).first()
+    assert row["n_train_rows"] > 50 and row["n_users"] > 30 and 0 < row["precision_at_k"] <= 1
