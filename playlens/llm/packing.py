@@ -29,6 +29,10 @@ from playlens.llm.tokens import encoder, slices
 from playlens.session import ship_package
 
 
+#: Pieces of text that a task remembers the ids of, fewer than usual beside waiting examples.
+REMEMBERED = 200_000
+
+
 @dataclass(frozen=True)
 class Limits:
     """What one sequence holds at most."""
@@ -168,8 +172,8 @@ def pack(docs: DataFrame, tokenizer: str, end: int, limits: Limits = Limits(), i
         for batch in batches:
             types[0] = batch.schema.field("id").type
             for part in slices(batch, "text"):
-                ids, bounds = encoder(tokenizer).encode(part["text"], end)
-                prompts, free = encoder(tokenizer).encode(part["prompt"])
+                ids, bounds = encoder(tokenizer, REMEMBERED).encode(part["text"], end)
+                prompts, free = encoder(tokenizer, REMEMBERED).encode(part["prompt"])
                 for i, name in enumerate(part["id"].to_pylist()):
                     prompt = prompts[free[i]:free[i + 1]]
                     own = np.concatenate((prompt, ids[bounds[i]:bounds[i + 1]]))

@@ -1,16 +1,21 @@
 """Token ids of whole texts by a public tokenizer, fast enough for large corpora.
 
 Byte-pair tokenizers never join what a space separates, so a text's ids are those of its
-space-led pieces in a row. Pieces recur, so each is encoded once per batch and remembered
-across batches. Texts in which a space stands inside a run of white space are encoded
+space-led pieces in a row. They never join a letter to punctuation after it either, or to a
+line break, so pieces are cut there too. Pieces recur, so each is encoded once per batch and
+remembered across batches. Texts in which a space stands inside a run of white space are encoded
 directly, as there the run decides how it is cut.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,51 +23,75 @@ import pyarrow.compute as pc
 
 #: Characters that tokenizers take as white space (the Unicode property White_Space).
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Pieces remembered per generation (two are kept), longest piece remembered, and bytes of text encoded at once.
-REMEMBERED, LONGEST, AT_ONCE = 300_000, 64, 8 << 20
+#: Pieces remembered per generation (two are kept, some 200 bytes a piece), longest piece
+#: remembered, and bytes of text encoded at once.
+REMEMBERED, LONGEST, AT_ONCE = 400_000, 64, 8 << 20
+
+
+#: A letter, then punctuation, which starts a token of its own; an apostrophe may not.
+PUNCTUATED = re.compile(r"""(.*[^\W\d_])([!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~]+)""", re.DOTALL)
+
+
+def cut(piece: str) -> tuple[str, ...]:
+    """Parts of a piece that a tokenizer treats alike alone and together."""
+    if "\n" in piece:
+        head, _, rest = piece.partition("\n")
+        if head.strip() and not head[-1].isspace() and rest[:1].isalpha():
+            return *cut(head), "\n", *cut(rest)
+    found = PUNCTUATED.fullmatch(piece)
+    return found.groups() if found else (piece,)
 
 
 class Encoder:
     """Ids of texts by the tokenizer file at ``path``; special tokens in a text are ordinary text."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, remembered: int = REMEMBERED) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.lowers = "Lowercase" in str(json.loads(self.tokenizer.to_str())["normalizer"])
+        self.remembered = remembered
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
-        if len(self.recent) > REMEMBERED:
+        if len(self.recent) > self.remembered:
             self.recent, self.older = {}, self.recent
         recent, older = self.recent, self.older
-        found = [recent.get(p) for p in pieces]
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        new = [i for i in missing if pieces[i] not in older]
-        coded = dict(zip(new, self._encode([pieces[i] for i in new]), strict=True))
-        for i in missing:
-            ids = found[i] = coded[i] if i in coded else older[pieces[i]]
-            if len(pieces[i]) <= LONGEST:
-                recent[pieces[i]] = ids
+        missing = set(pieces) - recent.keys()
+        recent.update((p, older[p]) for p in missing & older.keys())
+        parts = {p: cut(p) for p in missing - older.keys()}
+        needed = set(chain.from_iterable(parts.values())) - recent.keys()
+        recent.update((p, older[p]) for p in needed & older.keys())
+        new = list(needed - older.keys())
+        recent.update(zip(new, self._encode(new), strict=True))
+        for piece, own in parts.items():
+            if len(own) > 1:
+                recent[piece] = b"".join([recent[p] for p in own])
+        found = [recent[p] for p in pieces]
+        for piece in [p for p in chain(missing, new) if len(p) > LONGEST]:
+            recent.pop(piece, None)
         return found
 
     def encode(self, texts: pa.Array, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row and the bounds of each text in them; ``end`` closes every text. Null counts as empty."""
         texts = pc.fill_null(texts, "")
+        if self.lowers:
+            texts = pc.ascii_lower(texts)  # pieces that differ in case only are then one
         direct = pc.match_substring_regex(texts, f"[{WHITE}] (?:[{WHITE}]|$)")
         split = pc.split_pattern(pc.if_else(direct, "", texts), " ")
         bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
         coded = split.flatten().dictionary_encode()
-        codes = coded.indices.to_numpy().astype(np.int64)
+        codes = coded.indices.to_numpy().copy()
         firsts = bounds[:-1]
         heads = coded.dictionary.take(pa.array(codes[firsts])).to_pylist()
         values = self._ids([" " + p for p in coded.dictionary.to_pylist()])
-        codes[firsts] = len(values) + np.arange(len(firsts))
+        codes[firsts] = len(values) + np.arange(len(firsts), dtype=np.int32)
         values += self._ids(heads)
         whole = np.flatnonzero(direct.to_numpy(zero_copy_only=False))
         for i, ids in zip(whole.tolist(), self._encode(texts.take(pa.array(whole)).to_pylist()), strict=True):
@@ -71,18 +100,19 @@ class Encoder:
             codes = np.insert(codes, bounds[1:], len(values))
             bounds = bounds + np.arange(len(bounds))
             values.append(np.array([end], "<u4").tobytes())
-        sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
-        starts = np.cumsum(sizes) - sizes
+        sizes = np.fromiter(map(len, values), np.int32, len(values)) // 4
+        starts = np.cumsum(sizes, dtype=np.int32) - sizes
         sizes = sizes[codes]
-        ends = np.concatenate(([0], np.cumsum(sizes)))
-        places = np.repeat(starts[codes] - ends[:-1], sizes) + np.arange(ends[-1])
-        return np.frombuffer(b"".join(values), "<u4")[places], ends[bounds]
+        ends = np.concatenate((np.zeros(1, np.int32), np.cumsum(sizes, dtype=np.int32)))
+        places = np.repeat(starts[codes] - ends[:-1], sizes)
+        places += np.arange(ends[-1], dtype=np.int32)
+        return np.frombuffer(b"".join(values), "<u4").take(places), ends[bounds].astype(np.int64)
 
 
 @cache
-def encoder(path: str) -> Encoder:
+def encoder(path: str, remembered: int = REMEMBERED) -> Encoder:
     """One encoder per worker process and file, so that what it remembers serves later tasks."""
-    return Encoder(path)
+    return Encoder(path, remembered)
 
 
 def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
