@@ -50,21 +50,33 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
     blocks = []
     for i, (low, width) in enumerate(zip(least.tolist(), widths.tolist(), strict=True)):
         row = table[i, :len(ids) - i * BLOCK]
-        bits = np.unpackbits(row.view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
         large = np.flatnonzero(row >> width if width < 32 else row * 0)
-        blocks.append(BLOCK_HEADER.pack(low, width, len(row), len(large)) + np.packbits(bits, bitorder="little").tobytes()
+        blocks.append(BLOCK_HEADER.pack(low, width, len(row), len(large)) + pack_bits(row, width)
                       + large.astype("<u2").tobytes() + row[large].tobytes())
     return blocks
 
 
+def pack_bits(values: np.ndarray, width: int) -> bytes:
+    """The lowest ``width`` bits of each value in a row."""
+    if width in (8, 16, 32):
+        return values.astype(f"<u{width // 8}").tobytes()
+    bits = np.unpackbits(values.view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def unpack_bits(data: bytes, at: int, size: int, width: int) -> np.ndarray:
+    if width in (8, 16, 32):
+        return np.frombuffer(data, f"<u{width // 8}", size, at).astype("<u4")
+    bits = np.zeros((size, 32), np.uint8)
+    bits[:, :width] = np.unpackbits(np.frombuffer(data, np.uint8, -(-size * width // 8), at), count=size * width, bitorder="little").reshape(size, width)
+    return np.packbits(bits, axis=1, bitorder="little").view("<u4")[:, 0]
+
+
 def decode_block(data: bytes) -> np.ndarray:
     low, width, size, exceptions = BLOCK_HEADER.unpack_from(data)
     packed = -(-size * width // 8)
     at = BLOCK_HEADER.size
-    bits = np.zeros((size, 32), np.uint8)
-    flat = np.unpackbits(np.frombuffer(data, np.uint8, packed, at), count=size * width, bitorder="little")
-    bits[:, :width] = flat.reshape(size, width)
-    ids = np.packbits(bits, axis=1, bitorder="little").view("<u4")[:, 0]
+    ids = unpack_bits(data, at, size, width)
     places = np.frombuffer(data, "<u2", exceptions, at + packed)
     ids[places] = np.frombuffer(data, "<u4", exceptions, at + packed + 2 * exceptions)
     return ids + np.uint32(low)
