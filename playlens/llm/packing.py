@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.tokens import encoder, slices
+from playlens.llm.tokens import encoder, release_memory, slices
 from playlens.session import ship_package
 
 
@@ -181,6 +181,7 @@ def pack(docs: DataFrame, tokenizer: str, end: int, limits: Limits = Limits(), i
                 yield output()
         place(packer.finish())
         yield output()
+        release_memory()
 
     ship_package(docs.sparkSession)
     prompt = F.col(prompt_col) if prompt_col else F.lit(None)

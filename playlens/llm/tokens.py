@@ -9,6 +9,7 @@ directly, as there the run decides how it is cut.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 import re
@@ -115,14 +116,24 @@ def encoder(path: str, remembered: int = REMEMBERED) -> Encoder:
     return Encoder(path, remembered)
 
 
+def release_memory() -> None:
+    """Return what past batches needed to the system. Workers outlive their tasks, and would
+    otherwise keep it from the executor's JVM."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about :data:`AT_ONCE` bytes of text each."""
+    """Parts of a batch with about :data:`AT_ONCE` bytes of text each; frees memory after the last."""
     sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // AT_ONCE
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:], strict=False):
         if b > a:
             yield batch.slice(a, b - a)
+    release_memory()
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
