@@ -115,25 +115,26 @@ def _texts(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def company(docs: DataFrame, window: int, text_col: str = "text") -> DataFrame:
-    """``(entity, term, passage)``: once per document, which terms accompany which entity; with
-    ``term`` 0, which entities it holds. ``passage`` is a hash of the words around the entity."""
+    """``(entity, term, passage, documents)``: once per document, which terms accompany which entity
+    in which passages; with ``term`` 0, which entities it holds. ``passage`` is a hash of the words
+    around the entity. ``documents`` is 1 in one row per document, entity and term, and 0 in others."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[tuple[int, int, int]] = []
+            found: list[tuple[int, int, int, int]] = []
             for text in batch["text"].to_pylist():
-                pairs: dict[tuple[int, int], int] = {}
+                pairs: dict[tuple[int, int], set[int]] = {}
                 for kind, start, end in find_forms(text or ""):
                     own = entity(kind, text[start:end])
                     around = text[max(0, start - 32 * window):start].split()[-window:] + text[end:end + 32 * window].split()[:window]
                     passage = xxh64_intdigest(" ".join(around))
                     for other in {0, *map(term, around)} - {None}:
-                        pairs.setdefault((own, other), passage)
-                found += [(*pair, passage) for pair, passage in pairs.items()]
-            columns = list(zip(*found, strict=True)) or [(), (), ()]
-            yield pa.record_batch([_signed(c) for c in columns], ["entity", "term", "passage"])
+                        pairs.setdefault((own, other), set()).add(passage)
+                found += [(*pair, passage, i == 0) for pair, passages in pairs.items() for i, passage in enumerate(passages)]
+            columns = list(zip(*found, strict=True)) or [(), (), (), ()]
+            yield pa.record_batch([_signed(c) for c in columns], ["entity", "term", "passage", "documents"])
 
-    return _texts(docs, text_col).mapInArrow(run, "entity long, term long, passage long")
+    return _texts(docs, text_col).mapInArrow(run, "entity long, term long, passage long, documents long")
 
 
 def bitmap(terms: DataFrame) -> np.ndarray:
@@ -174,7 +175,7 @@ def revealing_terms(docs: DataFrame, limits: Limits = Limits(), text_col: str =
     share of an entity's information that the term carries."""
     spark = docs.sparkSession
     table = scratch_path(spark, "company")
-    (company(docs, limits.window, text_col).groupBy("entity", "term", "passage").agg(F.count(F.lit(1)).alias("n"))
+    (company(docs, limits.window, text_col).groupBy("entity", "term", "passage").agg(F.sum("documents").alias("n"))
      .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("passages")).write.parquet(table))
     pairs = spark.read.parquet(table)
     entities = pairs.where("term = 0").select("entity", F.col("together").alias("with_entity"))

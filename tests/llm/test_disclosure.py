@@ -62,6 +62,19 @@ def test_disclosure_is_the_share_of_information(spark):
     assert found == {round(math.log2(n * 6 / (w * entity)) / math.log2(n / entity), 6) for w in (7, 10)}
 
 
+def test_passages_of_one_document_count_each(spark):
+    """Invented: one long text names Zorblatt beside an address in three places; two others share a contact line first."""
+    filler = " ".join(f"f{i}" for i in range(20))
+    long = f" {filler} ".join(f"a{i} b{i} Zorblatt jo@mail.example.com c{i}" for i in range(3))
+    shared = [f"contact ann@mail.example.com {filler} d{i} e{i} Quandry ann@mail.example.com g{i}" for i in range(3)]
+    rows = [long, *shared, *["copied oddword near bob@mail.example.com"] * 5, *[f"w{i} v{i}" for i in range(100)]]
+    found = {r.doc_id: {rows[r.doc_id][s.start:s.end] for s in r.spans if s.kind >= disclosure.FORMS}
+             for r in disclosure.find_personal_data(documents(spark, rows)).collect()}
+    assert "Zorblatt" in found[0] and all("Quandry" in found[i] for i in (1, 2, 3)) and not found[4]
+    together = disclosure.company(documents(spark, [long]), 8).groupBy("term").sum("documents").collect()
+    assert {r[1] for r in together} == {1}
+
+
 def test_texts_are_cleaned(spark):
     docs = documents(spark, companions()).withColumnRenamed("lang", "spans").withColumnRenamed("source", "own")
     cleaned = disclosure.sanitise(docs)
