@@ -16,6 +16,8 @@ Null texts count as empty and hold nothing. Ids are only carried: each row has i
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -114,6 +116,23 @@ def _texts(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(F.col(text_col).cast("string").alias("text"))
 
 
+def neighbours(text: str, spans: list[tuple[int, int]], window: int) -> Iterator[list[str]]:
+    """For each span, ``window`` whole words on either side, and what its own word holds besides
+    it, as far as the next span."""
+    if not spans:
+        return
+    starts = array("q", (m.start() for m in WORD.finditer(text)))
+    ends = array("q", (m.end() for m in WORD.finditer(text)))
+    firsts, lasts = sorted(start for start, _ in spans), sorted(end for _, end in spans)
+    for start, end in spans:
+        own, last = bisect_right(starts, start) - 1, bisect_left(ends, end)
+        left, right = bisect_right(lasts, start), bisect_left(firsts, end)
+        before = text[max(starts[own], lasts[left - 1] if left else 0):start]
+        after = text[end:min(ends[last], firsts[right] if right < len(firsts) else len(text))]
+        words = [text[starts[i]:ends[i]] for i in (*range(max(0, own - window), own), *range(last + 1, min(last + 1 + window, len(starts))))]
+        yield words[:min(own, window)] + [w for w in (before, after) if w] + words[min(own, window):]
+
+
 def company(docs: DataFrame, window: int, text_col: str = "text") -> DataFrame:
     """``(entity, term, passage, documents)``: once per document, which terms accompany which entity
     in which passages; with ``term`` 0, which entities it holds. ``passage`` is a hash of the words
@@ -124,9 +143,10 @@ def company(docs: DataFrame, window: int, text_col: str = "text") -> DataFrame:
             found: list[tuple[int, int, int, int]] = []
             for text in batch["text"].to_pylist():
                 pairs: dict[tuple[int, int], set[int]] = {}
-                for kind, start, end in find_forms(text or ""):
+                text = text or ""
+                forms = find_forms(text)
+                for (kind, start, end), around in zip(forms, neighbours(text, [f[1:] for f in forms], window), strict=True):
                     own = entity(kind, text[start:end])
-                    around = text[max(0, start - 32 * window):start].split()[-window:] + text[end:end + 32 * window].split()[:window]
                     passage = xxh64_intdigest(" ".join(around))
                     for other in {0, *map(term, around)} - {None}:
                         pairs.setdefault((own, other), set()).add(passage)

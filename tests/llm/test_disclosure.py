@@ -75,6 +75,17 @@ def test_passages_of_one_document_count_each(spark):
     assert {r[1] for r in together} == {1}
 
 
+def test_neighbours_are_whole_words():
+    """The addresses are invented."""
+    long = [c * 300 for c in "abcdef"]
+    text = " ".join([*long[:3], "(jo@mail.example.com,ann@mail.example.com)", *long[3:]])
+    spans = [span[1:] for span in disclosure.find_forms(text)]
+    assert list(disclosure.neighbours(text, spans, 2)) == [[*long[1:3], "(", ",", *long[3:5]], [*long[1:3], ",", ")", *long[3:5]]]
+    assert list(disclosure.neighbours("a@b.cd", [(0, 6)], 2)) == [[]] and list(disclosure.neighbours("", [], 2)) == []
+    apart = "x +1 555 010 9999 y z"
+    assert list(disclosure.neighbours(apart, [(2, 17)], 8)) == [["x", "y", "z"]]
+
+
 def test_texts_are_cleaned(spark):
     docs = documents(spark, companions()).withColumnRenamed("lang", "spans").withColumnRenamed("source", "own")
     cleaned = disclosure.sanitise(docs)
