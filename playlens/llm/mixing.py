@@ -32,8 +32,10 @@ from playlens.session import scratch_path, ship_package
 
 #: Shares of the sources in order of their names, repeating; how often a source is used at most.
 WEIGHTS, MOST_REPEATS = (5, 2, 1), 3
-#: Words in a block, blocks in an output shard, documents packed by one task at a time.
+#: Words in a block, most blocks in an output shard, documents packed by one task at a time.
 BLOCK_WORDS, SHARD_BLOCKS, BUCKET_DOCS = 64, 1 << 20, 2_000
+#: Small corpora get smaller shards, so that there are about this many to draw for.
+LEAST_SHARDS = 16
 #: More sources than this are refused, as a row for each passes through the driver.
 MOST_SOURCES = 100_000
 
@@ -122,9 +124,9 @@ def text_print(source: str, text: str) -> Column:
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: Sequence[float] = WEIGHTS,
-        most_repeats: float = MOST_REPEATS, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS,
+        most_repeats: float = MOST_REPEATS, block_words: int = BLOCK_WORDS, shard_blocks: int | None = None,
         bucket_docs: int = BUCKET_DOCS, seed: int = 0) -> Mix:
-    """Draw a mix as large as the corpus."""
+    """Draw a mix as large as the corpus. ``shard_blocks`` follows from its size unless given."""
     spark = docs.sparkSession
     ship_package(spark)
     table = scratch_path(spark, "sizes")
@@ -154,6 +156,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     blocks = {r.s: r.blocks for r in counts.groupBy("s").agg(F.sum("blocks").alias("blocks")).collect()}
 
     quotas = [round(t * blocks[i] / r.size) if r.size else 0 for i, (r, t) in enumerate(zip(totals, wanted, strict=True))]
+    shard_blocks = shard_blocks or min(SHARD_BLOCKS, -(-sum(quotas) // LEAST_SHARDS))
     slots = draw_slots(spark, quotas, [blocks.get(i, 0) for i in range(len(totals))], shard_blocks, seed)
     start, stop = F.col("block") * block_words, (F.col("block") + 1) * block_words
     parts = (packed.select("*", F.explode(F.sequence(F.floor(F.col("at") / block_words), F.floor((F.col("at") + F.col("size") - 1) / block_words))).alias("block"))

@@ -52,6 +52,16 @@ def test_mix_meets_targets_and_repeats(spark):
         assert abs(sum(taken[i] for i in source if source[i] == name) - target) < 0.03 * target + 16
 
 
+def test_small_corpora_are_drawn_in_several_shards(spark):
+    rows = [" ".join(["word"] * 640)] * 160
+    docs = documents(spark, rows)
+    source = {r.doc_id: r.source for r in docs.collect()}
+    shards = defaultdict(Counter)
+    for p in mixing.mix(docs).pieces.collect():
+        shards[p.shard][source[p.id]] += p.words
+    assert len(shards) == mixing.LEAST_SHARDS and len({tuple(sorted(c.items(), key=str)) for c in shards.values()}) > 1
+
+
 def test_mixed_documents_hold_what_was_taken(spark):
     docs = documents(spark).withColumnRenamed("lang", "id").withColumnRenamed("n_chars", "row")
     mixed = mixing.mix_documents(docs, block_words=8)
