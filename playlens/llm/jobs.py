@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from playlens.llm import (
     disclosure,
     language_model,
+    minhash_dedup,
     mixing,
     packing,
     quality_rules,
@@ -77,6 +78,12 @@ def find_near_copies(spark: SparkSession, tables: str) -> DataFrame:
     return grouped.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def find_overlapping_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the smallest id among those it shares most of its word shingles with."""
+    grouped = minhash_dedup.group_near_copies(read_table(spark, tables, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
 def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Write all web pages to packaged archives and describe the records read back from them."""
     folder = scratch_path(spark, "archives")

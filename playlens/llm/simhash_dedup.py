@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from playlens.llm.columns import per_key
 from playlens.session import checkpoint_dir, scratch_path, ship_package
 
 #: Words in a shingle, seed of the shingle hash, and most bits that linked texts differ in.
@@ -152,7 +153,7 @@ def components(edges: DataFrame) -> DataFrame:
 
     def to_smallest(pairs: DataFrame) -> DataFrame:
         """Link every ``other`` of a ``node`` to the smallest of the node and its others."""
-        least = pairs.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
+        least = per_key(pairs, ["node"], F.min("other").alias("least")).withColumn("least", F.least("least", "node"))
         return pairs.join(least, "node")
 
     def state(pairs: DataFrame) -> tuple:
@@ -181,7 +182,7 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
     roots = components(links(distinct.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    least = per_key(rooted, ["root"], F.min("least").alias("component_id"))
     named = rooted.join(least, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
