@@ -7,10 +7,9 @@ into a short signature. Counting equal ones estimates the similarity, once the m
 minima reach by chance are taken out, and discards most candidates. The rest are compared by their
 full sets, so every link is exact.
 
-Texts with equal sets are one row throughout. A task reports a spanning forest of the candidates
-it finds, not the pairs. Where a comparison fails, an edge of that forest is missing, so the search
-is repeated between groups that are not linked yet, each time with several times as many forests,
-until no candidate between two groups is left out. Large cells are divided, at first without
+Texts with equal sets are one row throughout. A task reports a few spanning forests of the
+candidates it finds, not all pairs. Where comparisons fail, these may fall apart, so the search is
+repeated between groups that are not linked yet, with every candidate that is left. Large cells are divided, at first without
 comparing their parts: texts that share one band mostly share others, which are divided otherwise.
 
 A pair with the least similarity is missed by all bands in one of 20 million cases. Null and
@@ -33,7 +32,7 @@ from playlens.llm.columns import per_key
 from playlens.llm.simhash_dedup import components
 from playlens.llm.tokens import slices
 from playlens.llm.word_codes import word_codes
-from playlens.session import scratch_path, ship_package
+from playlens.session import broadcast_limit, scratch_path, ship_package
 
 #: Words in a shingle, and least similarity of linked texts in per cent.
 SHINGLE, PERCENT = 4, 80
@@ -43,6 +42,10 @@ BANDS, BAND, BITS = 32, 4, 2
 DEVIATIONS = 6
 #: Sets of one cell searched in one task.
 CELL_ROWS = 8192
+#: Spanning forests of candidates in the first search and in the second (0: all that is left).
+FORESTS = 8, 0
+#: Memory that a digest takes in a broadcast.
+NODE_BYTES = 100
 MULTIPLIERS = np.random.default_rng(12).integers(0, 2**63, BANDS * BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -119,8 +122,8 @@ def describe(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sh
 
 
 def spanning_pairs(cell: np.ndarray, bits: np.ndarray, group: np.ndarray, matches: int, forests: int) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Candidates of different groups, as edges of up to ``forests`` spanning forests, and whether
-    any were left out. Rows are in order of their cells."""
+    """Candidates of different groups, as edges of up to ``forests`` spanning forests (0: all), and
+    whether any were left out. Rows are in order of their cells."""
     size = len(cell)
     _, first = np.unique(np.stack((cell, group)), axis=1, return_inverse=True) if size else (None, np.empty(0, int))
     first = first.ravel()
@@ -134,11 +137,15 @@ def spanning_pairs(cell: np.ndarray, bits: np.ndarray, group: np.ndarray, matche
         left = left[left + lag < size]
         left = left[cell[left] == cell[left + lag]]
         a = left[group[left] != group[left + lag]]
-        joined = (root[:, a] == root[:, a + lag]).all(0)
-        omitted |= bool(joined.any())
-        a = a[~joined]
+        if forests:
+            joined = (root[:, a] == root[:, a + lag]).all(0)
+            omitted |= bool(joined.any())
+            a = a[~joined]
         planes = np.bitwise_or.reduce((bits[a] ^ bits[a + lag]).reshape(len(a), BITS, BANDS * BAND // 64), axis=1)
         a = a[BANDS * BAND - np.bitwise_count(planes).sum(1, dtype=int) >= matches]
+        if not forests:
+            found.append(np.stack((a, a + lag)))
+            continue
         for x in a.tolist():
             for tree in root:
                 p, q = x, x + lag
@@ -148,14 +155,14 @@ def spanning_pairs(cell: np.ndarray, bits: np.ndarray, group: np.ndarray, matche
                     q = tree[q]
                 if p != q:
                     tree[max(p, q)] = min(p, q)
-                    found.append((x, x + lag))
+                    found.append(np.array([[x], [x + lag]]))
                     break
             else:
                 omitted = True
         while len(a) and (np.take_along_axis(root, root, 1) != root).any():
             root = np.take_along_axis(root, root, 1)
-    pairs = np.array(found, int).reshape(-1, 2)
-    return pairs[:, 0], pairs[:, 1], omitted
+    a, b = np.concatenate([np.empty((2, 0), int), *found], axis=1)
+    return a, b, omitted
 
 
 def candidates(rows: DataFrame, matches: int, forests: int) -> DataFrame:
@@ -203,15 +210,16 @@ def link_sets(spark: SparkSession, described: DataFrame, percent: int = PERCENT,
         F.col("cell").alias("base"), F.ceil(F.col("count") / cell_rows).cast("int").alias("parts")), "large-cells")
     placed = cells.join(large, cells["cell"] == large["base"], "left").withColumn("part", F.pmod(F.xxhash64("digest", "cell"), F.col("parts")).cast("int"))
     rows = placed.withColumn("cell", F.when(F.col("parts").isNull(), F.col("cell")).otherwise(F.xxhash64("cell", "part"))).withColumn("group", F.col("digest"))
-    links, roots, tested, forests = None, None, None, 1
+    links, roots, tested = None, None, None
     divided = not large.isEmpty()
-    while True:
+    for forests in FORESTS:
         found = stored(candidates(rows, least_matches(percent), forests), "candidates")
         pairs = found.where("a is not null")
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         nodes = stored(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "candidate-sets")
-        own = stored(described.join(nodes, "digest", "left_semi").select("digest", "shingles").dropDuplicates(["digest"]), "compared-sets")
+        small = nodes.count() * NODE_BYTES <= broadcast_limit(spark)  # spares a shuffle of all shingles
+        own = stored(described.join(F.broadcast(nodes) if small else nodes, "digest", "left_semi").select("digest", "shingles").dropDuplicates(["digest"]), "compared-sets")
         both = (pairs.join(own.select(F.col("digest").alias("a"), F.col("shingles").alias("x")), "a")
                 .join(own.select(F.col("digest").alias("b"), F.col("shingles").alias("y")), "b"))
         both = both.withColumn("shared", F.size(F.array_intersect("x", "y")))
@@ -223,9 +231,8 @@ def link_sets(spark: SparkSession, described: DataFrame, percent: int = PERCENT,
             links = new if links is None else links.unionAll(new)
             roots = components(links)
         if not divided and found.where("a is null").isEmpty():
-            return roots
+            break
         divided = False
-        forests *= 4
 
         # What may still be missing lies between groups: in cells of candidates, or in those that were divided.
         seen = tested.select(F.explode(F.array("a", "b")).alias("digest")).distinct().withColumn("seen", F.lit(True))
@@ -236,6 +243,7 @@ def link_sets(spark: SparkSession, described: DataFrame, percent: int = PERCENT,
         meeting = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
         grouped = grouped.withColumn("other", F.explode(meeting)).withColumn("part", F.coalesce("part", F.lit(0)))
         rows = grouped.withColumn("cell", F.xxhash64("cell", F.least("part", "other"), F.greatest("part", "other")))
+    return roots
 
 
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE, percent: int = PERCENT,

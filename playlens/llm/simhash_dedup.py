@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from playlens.llm.columns import per_key
-from playlens.session import checkpoint_dir, scratch_path, ship_package
+from playlens.session import scratch_path, ship_package
 
 #: Words in a shingle, seed of the shingle hash, and most bits that linked texts differ in.
 SHINGLE, SEED, MAX_BITS = 4, 42, 4
@@ -149,7 +149,12 @@ def components(edges: DataFrame) -> DataFrame:
     Alternates between linking each node's larger neighbours and then its smaller ones to
     the smallest neighbour, which halves distances, until nothing changes.
     """
-    checkpoint_dir(edges.sparkSession)
+    spark = edges.sparkSession
+
+    def stored(pairs: DataFrame) -> DataFrame:
+        table = scratch_path(spark, "links")
+        pairs.where("node != other").distinct().write.parquet(table)
+        return spark.read.schema(pairs.schema).parquet(table)
 
     def to_smallest(pairs: DataFrame) -> DataFrame:
         """Link every ``other`` of a ``node`` to the smallest of the node and its others."""
@@ -159,14 +164,14 @@ def components(edges: DataFrame) -> DataFrame:
     def state(pairs: DataFrame) -> tuple:
         return tuple(pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first())
 
-    pairs = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).where("node != other").distinct().checkpoint()
+    pairs = stored(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")))
     before, now = None, state(pairs)
     while now != before and now[0]:
         both = pairs.unionAll(pairs.select(F.col("other").alias("node"), F.col("node").alias("other")))
         larger = to_smallest(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()
         smaller = to_smallest(larger)
-        pairs = (smaller.select(F.col("other").alias("node"), F.col("least").alias("other"))
-                 .unionAll(smaller.select("node", F.col("least").alias("other"))).where("node != other").distinct().checkpoint())
+        pairs = stored(smaller.select(F.col("other").alias("node"), F.col("least").alias("other"))
+                       .unionAll(smaller.select("node", F.col("least").alias("other"))))
         before, now = now, state(pairs)
     return pairs.select("node", F.col("other").alias("root"))
 

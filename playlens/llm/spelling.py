@@ -170,10 +170,14 @@ def group_variants(docs: DataFrame, text_col: str = "text", length: int = LENGTH
                  F.when(accepted, -F.col("best.col1")).alias("form_n")).write.parquet(table)
     words = spark.read.parquet(table)
 
-    roots = words.where("form is not null").select("word", F.col("form").alias("root"))
-    steps = 1
-    while ratio ** steps < 2**63:  # counts grow by the ratio with every form, so chains are short; each join doubles the steps taken
-        further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"))
-        steps *= 2
+    forms = words.where("form is not null").select(F.col("word").alias("root"), F.col("form").alias("next"))
+    roots = forms.select(F.col("root").alias("word"), F.col("next").alias("root"))
+    while True:  # each form is several times as frequent as the one before, so chains are short
+        table = scratch_path(spark, "roots")
+        further = roots.join(forms, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
+        further.write.parquet(table)
+        roots = spark.read.parquet(table)
+        if roots.where("moved").isEmpty():
+            break
+        roots = roots.select("word", "root")
     return words.join(roots, "word", "left").select("word", "n", "n_near", "form", "form_n", F.coalesce("root", "word").alias("root"))
