@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,10 +86,19 @@ def subset_portion(train: DataFrame, held_out_users: DataFrame, fraction: float
 def bernoulli_sample(plays: DataFrame, fraction: float, seed: int | None = 42) -> DataFrame:
     """Keep each row independently with probability ``fraction`` (no replacement).
 
-    Spark draws per row inside each task, so hot listeners keep their share and the
-    sample needs no shuffle; a seed makes it repeat for the same input files.
+    The draw is a hash of the seed and of where the row is stored, so hot listeners keep their
+    share, nothing is shuffled, and a seed gives the same rows however files are split among
+    tasks. ``seed=None`` draws anew each time. Rows that don't come straight from files have no
+    such place; there Spark draws, and a seed repeats for the same partitions.
     """
-    return plays.sample(withReplacement=False, fraction=fraction, seed=seed)
+    if seed is None:
+        seed = random.getrandbits(62)
+    try:
+        plays.select("_metadata.row_index")
+    except AnalysisException:
+        return plays.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return plays.where(F.shiftrightunsigned(draw, 11) < F.lit(int(fraction * 2**53)))
 
 
 def drop_low_counts(encoded: DataFrame, min_count: int = 2) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playlens.operators import dictionary, lookup
-from playlens.sources.tables import SchemaMismatch, read_catalogue, read_plays
+from playlens.sources.tables import SchemaMismatch, check_schema, read_catalogue, read_plays
 
 
 @pytest.fixture
@@ -60,3 +61,13 @@ def test_positions_may_pass_the_range_of_int(spark, monkeypatch):
     rows = spark.createDataFrame([("a",), ("b",)], "key string")
     numbered, _ = dictionary.dense_index(rows, [F.asc("key")], start=2**31)
     assert [r["idx"] for r in numbered.orderBy("key").collect()] == [2**31, 2**31 + 1]
+
+
+def test_tasks_read_the_footers_of_many_files(spark, tmp_path):
+    schema = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("count", T.LongType())])
+    table = str(tmp_path / "plays")
+    spark.createDataFrame([(str(i), i) for i in range(40)], schema).repartition(9).write.parquet(table)
+    assert check_schema(spark.read.parquet(table), schema, "plays", at_once=2).count() == 40
+    spark.createDataFrame([("x", 1)], "user_id string, count int").coalesce(1).write.mode("append").parquet(table)
+    with pytest.raises(SchemaMismatch, match="part-"):
+        check_schema(spark.read.schema(schema).parquet(table), schema, "plays", at_once=2)

@@ -85,3 +85,20 @@ def test_play_files_with_other_columns_fail_before_any_job(spark):
         f"{root}/plays_train.parquet")
     with pytest.raises(SchemaMismatch, match="plays_train"):
         read_plays(spark, root, "train")
+
+
+def test_samples_repeat_however_files_are_split(spark, tmp_path):
+    spark.range(200_000).selectExpr("concat('u', id) user_id", "'t' track_id", "id count").coalesce(2).write.option(
+        "parquet.block.size", 1 << 16).parquet(str(tmp_path / "plays"))
+    samples = []
+    for size in ("128m", "1m", "100k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            plays = spark.read.parquet(str(tmp_path / "plays"))
+            samples.append({r.user_id for r in bernoulli_sample(plays.select("user_id", "count"), 0.01, seed=7).collect()})
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert samples[0] == samples[1] == samples[2]
+    assert 1800 < len(samples[0]) < 2200
+    assert {r.user_id for r in bernoulli_sample(plays, 0.01, seed=8).collect()} != samples[0]
+    assert bernoulli_sample(plays, 1.0).count() == 200_000 and bernoulli_sample(plays, 0.0).count() == 0
