@@ -12,7 +12,7 @@ size, so a source of any share of the corpus spreads over many tasks. Only one r
 source, and per shard and source, is handled by the driver.
 
 Null and empty texts have size 0 and are never taken; null is a source of its own. Rows that
-repeat an id together with its source and text are one document.
+repeat an id together with its source and text are numbered, and each is a document of its own.
 """
 
 from __future__ import annotations
@@ -109,13 +109,14 @@ def _share(rng: np.random.Generator, own: int, rest: int, size: int) -> int:
 
 @dataclass(frozen=True)
 class Mix:
-    """``documents``: ``id``, ``print``, ``size``, ``source_size`` and ``target`` of each.
+    """``documents``: ``id``, ``print``, ``copy`` (a number for each repeated row), ``size``, ``source_size`` and ``target`` of each.
     ``pieces``: what the mix takes, as ``words`` words from word ``first`` on of a document,
     with the output ``shard`` and ``slot`` they go to and the ``turn`` of their source, which
-    counts how often all of it has been used before."""
+    counts how often all of it has been used before. ``repeats`` tells whether any row is repeated."""
 
     documents: DataFrame
     pieces: DataFrame
+    repeats: bool
 
 
 def text_print(source: str, text: str) -> Column:
@@ -132,10 +133,11 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     table = scratch_path(spark, "sizes")
     (docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), text_print(source_col, text_col).alias("print"),
                  F.size(words(F.col(text_col))).cast("long").alias("size"))
-     .dropDuplicates(["id", "print"]).write.parquet(table))
-    sized = spark.read.parquet(table)
+     .groupBy("id", "source", "print", "size").agg(F.count(F.lit(1)).alias("copies")).write.parquet(table))
+    counted = spark.read.parquet(table)
+    sized = counted.select("id", "source", "print", "size", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
 
-    totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).limit(MOST_SOURCES + 1).collect()
+    totals = counted.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("size"), F.sum("copies").alias("n"), F.max("copies").alias("most")).limit(MOST_SOURCES + 1).collect()
     if len(totals) > MOST_SOURCES:
         raise ValueError(f"there are more than {MOST_SOURCES} sources")
     totals.sort(key=lambda r: (r.source is None, r.source))
@@ -146,9 +148,9 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         f"s int, name {kind}, source_size long, target double, buckets long")
     placed = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
 
-    bucket = F.pmod(F.xxhash64("id", "print"), F.col("buckets")).alias("bucket")
-    before = Window.partitionBy("s", "bucket").orderBy("id", "print").rowsBetween(Window.unboundedPreceding, -1)
-    packed = (placed.where("size > 0").select("s", bucket, "id", "print", "size")
+    bucket = F.pmod(F.xxhash64("id", "print", "copy"), F.col("buckets")).alias("bucket")
+    before = Window.partitionBy("s", "bucket").orderBy("id", "print", "copy").rowsBetween(Window.unboundedPreceding, -1)
+    packed = (placed.where("size > 0").select("s", bucket, "id", "print", "copy", "size")
               .withColumn("at", F.coalesce(F.sum("size").over(before), F.lit(0))))
     counts = placed.where("size > 0").select("s", bucket, "size").groupBy("s", "bucket").agg(F.ceil(F.sum("size") / block_words).alias("blocks"))
     earlier = Window.partitionBy("s").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -160,19 +162,19 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     slots = draw_slots(spark, quotas, [blocks.get(i, 0) for i in range(len(totals))], shard_blocks, seed)
     start, stop = F.col("block") * block_words, (F.col("block") + 1) * block_words
     parts = (packed.select("*", F.explode(F.sequence(F.floor(F.col("at") / block_words), F.floor((F.col("at") + F.col("size") - 1) / block_words))).alias("block"))
-             .select("s", "bucket", "block", "id", "print", F.greatest(start - F.col("at"), F.lit(0)).alias("first"),
+             .select("s", "bucket", "block", "id", "print", "copy", F.greatest(start - F.col("at"), F.lit(0)).alias("first"),
                      (F.least(stop, F.col("at") + F.col("size")) - F.greatest(start, F.col("at"))).alias("words"))
              .join(bases, ["s", "bucket"]).withColumn("block", F.col("base") + F.col("block")))
     # Spark can't tell how many slots there are, so it is told not to broadcast them.
-    pieces = slots.hint("merge").join(parts, ["s", "block"]).select("shard", "slot", "turn", "id", "print", "first", "words")
-    return Mix(placed.select("id", "print", "size", "source_size", "target"), pieces)
+    pieces = slots.hint("merge").join(parts, ["s", "block"]).select("shard", "slot", "turn", "id", "print", "copy", "first", "words")
+    return Mix(placed.select("id", "print", "copy", "size", "source_size", "target"), pieces, any(r.most > 1 for r in totals))
 
 
 def words_taken(drawn: Mix) -> DataFrame:
     """The documents of a mix with ``taken``, the words it takes from each, repeats counted."""
-    taken = drawn.pieces.groupBy(F.col("id").alias("own_id"), F.col("print").alias("own_print")).agg(F.sum("words").alias("taken"))
-    same = F.col("id").eqNullSafe(F.col("own_id")) & (F.col("print") == F.col("own_print"))
-    found = drawn.documents.join(taken, same, "left").drop("own_id", "own_print")
+    taken = drawn.pieces.groupBy(F.col("id").alias("own_id"), F.col("print").alias("own_print"), F.col("copy").alias("own_copy")).agg(F.sum("words").alias("taken"))
+    same = F.col("id").eqNullSafe(F.col("own_id")) & (F.col("print") == F.col("own_print")) & (F.col("copy") == F.col("own_copy"))
+    found = drawn.documents.join(taken, same, "left").drop("own_id", "own_print", "own_copy")
     return found.withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
 
 
@@ -205,8 +207,8 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """The mix as documents with the columns of ``docs``: a row for each turn in which any of a
     document is taken, holding the taken words with the white space between them. Words that
     were not neighbours are parted by an empty line."""
-    pieces = mix(docs, id_col, text_col, source_col, **options).pieces
-    taken = pieces.groupBy("id", "print", "turn").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("spans"))
+    drawn = mix(docs, id_col, text_col, source_col, **options)
+    taken = drawn.pieces.groupBy("id", "print", "copy", "turn").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("spans"))
 
     @F.arrow_udf("string")
     def cut(text: pa.Array, first: pa.Array, count: pa.Array) -> pa.Array:
@@ -215,6 +217,8 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("own_id"),
                         F.xxhash64(docs[source_col], docs[text_col]).alias("own_print"))
+    if drawn.repeats:  # one row then stands for all its copies, whose pieces are told apart
+        whole = whole.dropDuplicates(["own_id", "own_print"])
     found = whole.join(taken, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_print") == F.col("print")))
     text = cut(F.col("row")[text_col], F.col("spans.first"), F.col("spans.words"))
     return found.select("row", text.alias("new")).select(*[F.col("new").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

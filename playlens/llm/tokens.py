@@ -1,10 +1,10 @@
 """Token ids of whole texts by a public tokenizer, fast enough for large corpora.
 
 Byte-pair tokenizers never join what a space separates, so a text's ids are those of its
-space-led pieces in a row. They never join a letter to punctuation after it either, or to a
-line break, so pieces are cut there too. Pieces recur, so each is encoded once per batch and
-remembered across batches. Texts in which a space stands inside a run of white space are encoded
-directly, as there the run decides how it is cut.
+space-led pieces in a row. Pieces recur, so each is encoded once and remembered, in one array of
+names and one of ids, which take little memory beside an executor. Texts in which a space stands
+inside a run of white space, or that hold the name of a special token, are encoded directly, as
+more than the piece decides there.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,96 +23,92 @@ import pyarrow.compute as pc
 
 #: Characters that tokenizers take as white space (the Unicode property White_Space).
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Pieces remembered per generation (two are kept, some 200 bytes a piece), longest piece
-#: remembered, and bytes of text encoded at once.
-REMEMBERED, LONGEST, AT_ONCE = 400_000, 64, 8 << 20
+#: Bytes of pieces remembered, and bytes of text encoded at once.
+REMEMBERED, AT_ONCE = 32 << 20, 8 << 20
 
 
-#: A letter, then punctuation, which starts a token of its own; an apostrophe may not.
-PUNCTUATED = re.compile(r"""(.*[^\W\d_])([!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~]+)""", re.DOTALL)
+class Ids:
+    """Lists of ids, one after another in one array."""
 
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.ids, self.sizes = ids, sizes
 
-def cut(piece: str) -> tuple[str, ...]:
-    """Parts of a piece that a tokenizer treats alike alone and together."""
-    if "\n" in piece:
-        head, _, rest = piece.partition("\n")
-        if head.strip() and not head[-1].isspace() and rest[:1].isalpha():
-            return *cut(head), "\n", *cut(rest)
-    found = PUNCTUATED.fullmatch(piece)
-    return found.groups() if found else (piece,)
+    def __add__(self, more: Ids) -> Ids:
+        return Ids(np.concatenate((self.ids, more.ids)), np.concatenate((self.sizes, more.sizes)))
+
+    def take(self, places: np.ndarray) -> Ids:
+        starts = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
+        sizes = self.sizes[places]
+        ends = np.cumsum(sizes, dtype=np.int32)
+        at = np.repeat(starts[places] - ends + sizes, sizes)
+        at += np.arange(len(at), dtype=np.int32)
+        return Ids(self.ids.take(at), sizes)
 
 
 class Encoder:
-    """Ids of texts by the tokenizer file at ``path``; special tokens in a text are ordinary text."""
+    """Ids of texts by the tokenizer file at ``path``, as its own plain call gives them. With
+    ``special_as_text`` the names of special tokens are ordinary text."""
 
-    def __init__(self, path: str, remembered: int = REMEMBERED) -> None:
+    def __init__(self, path: str, special_as_text: bool = False) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        special = [] if special_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.direct = "|".join([f"[{WHITE}] (?:[{WHITE}]|$)", *[f"(?i:{re.escape(name)})" for name in special]])
         self.lowers = "Lowercase" in str(json.loads(self.tokenizer.to_str())["normalizer"])
-        self.remembered = remembered
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        if len(self.recent) > self.remembered:
-            self.recent, self.older = {}, self.recent
-        recent, older = self.recent, self.older
-        missing = set(pieces) - recent.keys()
-        recent.update((p, older[p]) for p in missing & older.keys())
-        parts = {p: cut(p) for p in missing - older.keys()}
-        needed = set(chain.from_iterable(parts.values())) - recent.keys()
-        recent.update((p, older[p]) for p in needed & older.keys())
-        new = list(needed - older.keys())
-        recent.update(zip(new, self._encode(new), strict=True))
-        for piece, own in parts.items():
-            if len(own) > 1:
-                recent[piece] = b"".join([recent[p] for p in own])
-        found = [recent[p] for p in pieces]
-        for piece in [p for p in chain(missing, new) if len(p) > LONGEST]:
-            recent.pop(piece, None)
-        return found
+        self.names, self.known = pa.array([], pa.string()), self._encode([])
+
+    def _encode(self, texts: list[str]) -> Ids:
+        ids, sizes = array("I"), []
+        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            own = found.ids
+            ids.extend(own)
+            sizes.append(len(own))
+        return Ids(np.array(ids, "<u4"), np.array(sizes, np.int32))
+
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """Where the ids of each piece are in ``known``; encodes new ones."""
+        if self.names.nbytes + self.known.ids.nbytes > REMEMBERED:
+            used = pc.unique(pc.index_in(pieces, self.names).drop_null())
+            self.names, self.known = self.names.take(used), self.known.take(used.to_numpy())
+        found = pc.index_in(pieces, self.names)
+        new = pieces.filter(found.is_null())
+        names, base = new.unique(), len(self.names)
+        places = found.fill_null(0).to_numpy(zero_copy_only=False).copy()
+        places[found.is_null().to_numpy(zero_copy_only=False)] = base + pc.index_in(new, names).to_numpy(zero_copy_only=False)
+        self.names, self.known = pa.concat_arrays([self.names, names]), self.known + self._encode(names.to_pylist())
+        return places
 
     def encode(self, texts: pa.Array, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row and the bounds of each text in them; ``end`` closes every text. Null counts as empty."""
         texts = pc.fill_null(texts, "")
-        if self.lowers:
-            texts = pc.ascii_lower(texts)  # pieces that differ in case only are then one
-        direct = pc.match_substring_regex(texts, f"[{WHITE}] (?:[{WHITE}]|$)")
-        split = pc.split_pattern(pc.if_else(direct, "", texts), " ")
+        direct = pc.match_substring_regex(texts, self.direct)
+        lowered = pc.ascii_lower(texts) if self.lowers else texts  # pieces that differ in case only are then one
+        split = pc.split_pattern(pc.if_else(direct, "", lowered), " ")
         bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
         coded = split.flatten().dictionary_encode()
-        codes = coded.indices.to_numpy().copy()
-        firsts = bounds[:-1]
-        heads = coded.dictionary.take(pa.array(codes[firsts])).to_pylist()
-        values = self._ids([" " + p for p in coded.dictionary.to_pylist()])
-        codes[firsts] = len(values) + np.arange(len(firsts), dtype=np.int32)
-        values += self._ids(heads)
+        codes, pieces = coded.indices.to_numpy(), coded.dictionary
+        heads = pieces.take(pa.array(codes[bounds[:-1]]))
+        places = self._places(pa.concat_arrays([pc.binary_join_element_wise("", pieces, " "), heads]))
+        codes = places[codes]
+        codes[bounds[:-1]] = places[len(pieces):]
         whole = np.flatnonzero(direct.to_numpy(zero_copy_only=False))
-        for i, ids in zip(whole.tolist(), self._encode(texts.take(pa.array(whole)).to_pylist()), strict=True):
-            values[len(values) - len(heads) + i] = ids
+        known = self.known + self._encode(texts.take(pa.array(whole)).to_pylist())
+        codes[bounds[whole]] = len(self.names) + np.arange(len(whole))
         if end is not None:
-            codes = np.insert(codes, bounds[1:], len(values))
+            codes = np.insert(codes, bounds[1:], len(known.sizes))
             bounds = bounds + np.arange(len(bounds))
-            values.append(np.array([end], "<u4").tobytes())
-        sizes = np.fromiter(map(len, values), np.int32, len(values)) // 4
-        starts = np.cumsum(sizes, dtype=np.int32) - sizes
-        sizes = sizes[codes]
-        ends = np.concatenate((np.zeros(1, np.int32), np.cumsum(sizes, dtype=np.int32)))
-        places = np.repeat(starts[codes] - ends[:-1], sizes)
-        places += np.arange(ends[-1], dtype=np.int32)
-        return np.frombuffer(b"".join(values), "<u4").take(places), ends[bounds].astype(np.int64)
+            known += Ids(np.array([end], "<u4"), np.ones(1, np.int32))
+        found = known.take(codes)
+        return found.ids, np.append(0, np.cumsum(found.sizes, dtype=np.int64))[bounds]
 
 
 @cache
-def encoder(path: str, remembered: int = REMEMBERED) -> Encoder:
+def encoder(path: str, special_as_text: bool = False) -> Encoder:
     """One encoder per worker process and file, so that what it remembers serves later tasks."""
-    return Encoder(path, remembered)
+    return Encoder(path, special_as_text)
 
 
 def release_memory() -> None:

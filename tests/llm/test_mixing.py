@@ -77,3 +77,13 @@ def test_mixed_documents_hold_what_was_taken(spark):
     assert mixing.mix_documents(documents(spark, [])).count() == 0 and mixing.mix_documents(documents(spark, [None, ""])).count() == 0
     unnamed = spark.createDataFrame([(None, "a b", None), (None, "c d", None), (1, "e", "x"), (1, "f", "x")], "doc_id long, text string, source string")
     assert sum(len(r.text.split()) for r in mixing.mix_documents(unnamed, block_words=1).collect()) in (5, 6, 7)
+
+
+def test_repeated_rows_are_documents_of_their_own(spark):
+    rows = [(1, "a b c d", "x")] * 3 + [(2, "e f g", "x"), (None, "h i", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.words_taken(mixing.mix(docs, block_words=1)).collect()
+    assert sorted((r.size, r.source_size) for r in found) == [(2, 2), (3, 15), (4, 15), (4, 15), (4, 15)]
+    assert abs(sum(r.taken for r in found) - 17) <= 1 and all(r.taken <= 3 * r.size for r in found)
+    mixed = mixing.mix_documents(docs, block_words=1).collect()
+    assert sum(len(r.text.split()) for r in mixed) == sum(r.taken for r in found)

@@ -12,7 +12,6 @@ from playlens.llm.tokens import Encoder, tokenizer_path
 
 def plain(name):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
