@@ -87,10 +87,11 @@ def fold_in_new_plays(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def similar_tracks(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """For every track of every saved model, the ``k`` other tracks whose vectors point most in
-    the same direction. Vectors of zeros have no direction and are left out."""
+    the same direction. Vectors of zeros have no direction and are left out. Directions are
+    rounded, so that tracks with the same one tie and come in order of their ids."""
     length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     tracks = track_vectors(spark, root).withColumn("length", length).where("length > 0").select(
-        "model_name", "track_id", F.transform("features", lambda x: x.cast("double") / F.col("length")).alias("features"))
+        "model_name", "track_id", F.transform("features", lambda x: F.round(x.cast("double") / F.col("length"), 11)).alias("features"))
     others = tracks.select("model_name", "features", F.col("track_id").alias("own_id"), F.array("track_id").alias("itself"))
     found = flatten(top_k(others, tracks, k, user_col="own_id", exclude="itself"), user_col="own_id")
     return found.select("model_name", F.col("own_id").alias("track_id"), "rank", F.col("track_id").alias("similar_track_id"),

@@ -45,3 +45,11 @@ def test_similar_tracks_ignore_length_and_leave_out_zeros(spark, tmp_path):
     found = {(r.model_name, r.track_id, r.rank): (r.similar_track_id, r.similarity) for r in foldin.similar_tracks(spark, str(tmp_path)).collect()}
     assert found == {("m", "a", 1): ("b", 1.0), ("m", "a", 2): ("c", 0.0), ("m", "b", 1): ("a", 1.0), ("m", "b", 2): ("c", 0.0),
                      ("m", "c", 1): ("a", 0.0), ("m", "c", 2): ("b", 0.0)}
+
+
+def test_tracks_of_one_direction_come_in_order_of_their_ids(spark, tmp_path):
+    rows = [("als_0_1_3", f"T{i}", [scale * x for x in (1.0, 3.0, 7.0)]) for i, scale in enumerate([1, 3, 5, 7, 11, 13, 24])]
+    spark.createDataFrame(rows, "model_name string, track_id string, features array<float>").write.parquet(f"{tmp_path}/track_factors.parquet")
+    found = foldin.similar_tracks(spark, str(tmp_path)).orderBy("track_id", "rank").collect()
+    assert [(r.track_id, r.similar_track_id) for r in found] == [(f"T{i}", f"T{j}") for i in range(7) for j in range(7) if i != j]
+    assert all(abs(r.similarity - 1) < 1e-9 for r in found)
