@@ -127,10 +127,10 @@ def find_personal_data(spark: SparkSession, tables: str) -> DataFrame:
 
 def score_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The log-probability of every document by a model of six sevenths of them, beside that by word counts alone."""
-    docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
-    model = language_model.train(docs.where(~held_out))
-    scored = language_model.score(docs, model)
+    encoded = language_model.encode(read_table(spark, tables, "documents"))
+    held_out = F.coalesce(F.crc32(F.col("id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model = language_model.train(encoded.where(~held_out))
+    scored = language_model.score(encoded, model)
     every_word = F.log10(F.lit(float(model.n_tokens + model.n_words + 1)))
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+    return scored.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
                          (F.col("log_counts") - F.col("n_tokens") * every_word).alias("base_score"), "score")
