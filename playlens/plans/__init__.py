@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job by name, for the command line."""
     from playlens.plans import (
+        comparison,
         dictionaries,
         encoding,
         evaluation,
@@ -17,14 +18,17 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         model_store,
         preparation,
         recommendations,
+        repair,
         runlog,
         scoring,
         training,
     )
 
-    modules = (dictionaries, encoding, evaluation, foldin, model_store, preparation, recommendations, runlog, scoring,
-               training)
+    modules = (comparison, dictionaries, encoding, evaluation, foldin, model_store, preparation, recommendations, runlog, scoring,
+               repair, training)
     names = {
+        comparison: ("compare_models",),
+        repair: ("repair_plays",),
         dictionaries: ("user_dictionary", "track_dictionary_from_plays", "track_dictionary_from_catalogue",
                        "catalogue_track_keys", "catalogue_latest", "dictionary_roundtrip"),
         encoding: ("encode_plays_strict", "encode_plays_skip", "encode_plays_keep", "decode_interactions",

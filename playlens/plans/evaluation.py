@@ -137,6 +137,11 @@ SELECT model_name, count(*) AS n_users, sum(hits) / ({DEFAULT_K} * count(*)) AS
 FROM ({_swapped_per_user_sql(_ONE_MODEL, "plays_validation", DEFAULT_K)}) GROUP BY model_name
 """
 
+# Reference SQL: average precision of every model and validation listener.
+VALIDATION_AP_SQL = f"""
+SELECT model_name, user_id, average_precision FROM ({_per_user_sql("TRUE", "plays_validation", DEFAULT_K)})
+"""
+
 # Reference SQL: precision at 500 and MAP of every model on validation listeners.
 VALIDATION_SWEEP_SQL = f"""
 SELECT model_name, count(hits) AS n_users, sum(hits) / ({DEFAULT_K} * nullif(count(hits), 0)) AS precision_at_k,

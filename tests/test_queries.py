@@ -6,7 +6,7 @@ import os
 import pytest
 
 from oracle import assert_same
-from playlens.plans import dictionaries, encoding, evaluation, foldin, model_store, preparation, recommendations, runlog, scoring
+from playlens.plans import comparison, dictionaries, encoding, evaluation, foldin, model_store, preparation, recommendations, repair, runlog, scoring
 from playlens.session import scratch_path
 
 CASES = [
@@ -64,6 +64,8 @@ CASES = [
     (evaluation.best_model_per_variant, evaluation.BEST_MODEL_PER_VARIANT_SQL),
     (evaluation.popularity_baseline, evaluation.POPULARITY_BASELINE_SQL),
     (evaluation.metrics_report, evaluation.METRICS_REPORT_SQL),
+    (repair.repair_plays, repair.REPAIR_PLAYS_SQL),
+    (comparison.compare_models, comparison.COMPARE_MODELS_SQL),
     (recommendations.all_listeners_top_k, recommendations.ALL_LISTENERS_TOP_K_SQL),
 ]
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from playlens.plans import preparation, recommendations, runlog, scoring
+from playlens.plans import comparison, preparation, recommendations, repair, runlog, scoring
 from playlens.sources.run_log import RUN_LOG_SCHEMA
 from playlens.sources.tables import CATALOGUE_SCHEMA
 
@@ -67,3 +67,33 @@ def test_manifest(spark, tmp_path):
     spark.createDataFrame(log, RUN_LOG_SCHEMA).write.parquet(f"{tmp_path}/model_runs.parquet")
     assert rows(runlog.model_manifest(spark, str(tmp_path))) == [
         ("als_0_1_5", "plain", 0.0, 1.0, 5, 5, 2, True, True, False, dt.datetime(2024, 1, 4), 7)]
+
+
+def test_repaired_plays(spark, tmp_path):
+    """Invented deliveries with misspelt ids: mended, merged, and held-out pairs leave training."""
+    delivered = {
+        "train": [(" Ann\t", "T1", 2), ("ann", "t1 ", 5), ("ann", "t2", 9), ("bob", "X", 1), ("bob", "x ", 1), ("bob", "none", 1), (None, "t1", 1)],
+        "validation": [("ANN", "t2", 1), ("ann", "t2\n", 3), ("bob", "t1", 0)],
+        "test": [("bob", None, 1), ("\u00c9va", "t1", 4)],
+    }
+    for split, plays in delivered.items():
+        spark.createDataFrame(plays, "user_id string, track_id string, count long").write.parquet(f"{tmp_path}/in/plays_{split}.parquet")
+    catalogue = spark.createDataFrame([(t, t, "x", "x", "x", 2000, 1.0) for t in ("t1", "t2", "X", "x", "x", None)], CATALOGUE_SCHEMA)
+    catalogue.write.parquet(f"{tmp_path}/in/tracks.parquet")
+    clean = [("test", "\u00c9va", "t1", 4), ("train", "ann", "t1", 5), ("train", "bob", "X", 1), ("validation", "ann", "t2", 3)]
+    assert rows(repair.repair(spark, f"{tmp_path}/in", f"{tmp_path}/out")) == sorted(clean, key=repr)
+    bad = spark.read.parquet(f"{tmp_path}/out/quarantine").select("split", "user_id", "track_id")
+    assert rows(bad) == sorted([("train", "bob", "x "), ("train", "bob", "none"), ("train", None, "t1"), ("validation", "bob", "t1"), ("test", "bob", None)], key=repr)
+
+    catalogue.write.parquet(f"{tmp_path}/out/tracks.parquet")
+    assert rows(repair.repair(spark, f"{tmp_path}/out", f"{tmp_path}/again")) == sorted(clean, key=repr)
+
+
+def test_paired_differences(spark):
+    results = [("a", "u1", 0.5), ("b", "u1", 0.25), ("a", "u2", 0.5), ("b", "u2", 0.75), ("a", "u3", 1.0), ("b", "u3", 0.25), ("c", "u3", 0.25)]
+    models = spark.createDataFrame([(m,) for m in "dcbaa"], "model_name string")
+    found = {r[:2]: r[2:] for r in comparison.paired_differences(
+        spark.createDataFrame(results, "model_name string, user_id string, average_precision double"), models).collect()}
+    assert found["a", "b"] == (3, 0.25, pytest.approx(0.5 / 3 ** 0.5), 2, 1)
+    assert found["a", "c"] == (1, 0.75, None, 1, 0) and found["b", "c"] == (1, 0.0, None, 0, 0)
+    assert found["a", "d"] == found["c", "d"] == (0, None, None, 0, 0) and len(found) == 6
