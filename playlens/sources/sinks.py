@@ -39,6 +39,13 @@ def list_folders(spark: SparkSession, location: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
 
 
+def contents_note(spark: SparkSession, location: str) -> str:
+    """Size, number of files and last change of a table, to tell later whether it is still the same."""
+    fs, path, _ = _fs_and_path(spark, location)
+    summary = fs.getContentSummary(path)
+    return f"{summary.getLength()} bytes in {summary.getFileCount()} files, changed {fs.getFileStatus(path).getModificationTime()}"
+
+
 def _delete_own(spark: SparkSession, location: str) -> None:
     """Delete a folder this module created itself in this run (a staging folder, or a
     table it published earlier in the run and has just replaced)."""

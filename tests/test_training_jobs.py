@@ -140,6 +140,27 @@ def test_resumed_training_fits_what_the_log_lacks(spark, tmp_path, monkeypatch):
     assert sorted(ModelStore(spark, f"{tmp_path}/store").models()) == ["als_50_20_2", "log_als_1_20_2"]
 
 
+def test_models_fitted_together_equal_those_fitted_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runlog, "GRID_RANKS", (2,))
+    monkeypatch.setattr(runlog, "GRID_REG_PARAMS", (1.0,))
+    _clusters(spark, tmp_path)
+    found = []
+    for at_once in (1, 3):
+        store = training.train_sweep(spark, str(tmp_path), f"{tmp_path}/store{at_once}", variants=("plain",), at_once=at_once)
+        found.append({(r["model_name"], r["track_id"]): r["features"] for r in store.vectors("track").collect()})
+    assert len({name for name, _ in found[0]}) == 3 and found[0].keys() == found[1].keys()
+    assert all(found[1][key] == pytest.approx(vector, abs=1e-5) for key, vector in found[0].items())
+
+
+def test_a_store_is_not_continued_with_other_plays(spark, tmp_path):
+    _clusters(spark, tmp_path)
+    train = lambda: training.train_sweep(spark, str(tmp_path), f"{tmp_path}/store", models=["als_50_20_5"])
+    assert train().models() == train().models() == ["als_50_20_5"]
+    spark.createDataFrame([("new", "t01", 3)], "user_id string, track_id string, count long").write.mode("append").parquet(f"{tmp_path}/plays_train.parquet")
+    with pytest.raises(training.OtherInput, match="plays_train changed"):
+        train()
+
+
 def test_failed_fits_are_named_after_the_others_have_finished(spark, tmp_path, monkeypatch):
     _clusters(spark, tmp_path)
     monkeypatch.setattr(runlog, "VARIANTS", (("filter", 0.0, 20.0, 50), ("log", 1.0, 20.0, 2)))
