@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.functions import parse_model_name
+from playlens.operators.lookup import estimated_bytes, skew_join
 from playlens.operators.topk import flatten, top_k
 from playlens.plans.common import track_vectors
 from playlens.sources.tables import read_plays
@@ -73,12 +74,15 @@ def fold_in_new_plays(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     of a listener's rows are left out of the list.
     """
     held_out = read_plays(spark, root, "validation").unionByName(read_plays(spark, root, "test"))
-    counted = (read_plays(spark, root, "train").unionByName(held_out).where(F.col("track_id").isNotNull())
-               .groupBy("user_id", "track_id").agg(
-                   F.count(F.when(F.col("count") >= 1, 1)).alias("n"),
-                   F.coalesce(F.sum(F.when(F.col("count") >= 1, F.col("count"))), F.lit(0)).alias("plays"),
-                   F.coalesce(F.sum(F.when(F.col("count") >= 1, F.log1p("count"))), F.lit(0.0)).alias("log_plays")))
-    rows = counted.join(held_out.select("user_id").distinct(), "user_id", "left_semi")
+    wanted = held_out.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    _, wanted_bytes = estimated_bytes(wanted, "user_id")
+    # Other listeners' plays are left out before anything is counted or moved.
+    past = skew_join(read_plays(spark, root, "train"), wanted, ["user_id"], "left_semi", hot_key="user_id", small_bytes=wanted_bytes)
+    rows = (past.unionByName(held_out).where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull())
+            .groupBy("user_id", "track_id").agg(
+                F.count(F.when(F.col("count") >= 1, 1)).alias("n"),
+                F.coalesce(F.sum(F.when(F.col("count") >= 1, F.col("count"))), F.lit(0)).alias("plays"),
+                F.coalesce(F.sum(F.when(F.col("count") >= 1, F.log1p("count"))), F.lit(0.0)).alias("log_plays")))
     tracks = track_vectors(spark, root)
     heard = rows.groupBy("user_id").agg(F.collect_list("track_id").alias("heard"))
     listeners = fold_in(rows.where("n > 0"), tracks).join(heard, "user_id")

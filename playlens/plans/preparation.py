@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators.lookup import estimated_bytes, skew_join
+from playlens.operators.lookup import estimated_bytes, gathered, skew_join
 from playlens.operators.metrics import truth_sets as relevant_sets
 from playlens.operators.prepare import (
     bernoulli_sample,
@@ -171,35 +171,41 @@ def play_count_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per split: rows, distinct pairs, listeners and tracks, count distribution and
     dirty rows (null tracks or counts, counts below 1, repeats, unknown tracks).
 
-    Equal rows are counted first and written once; everything else is derived from that
-    smaller table, one distinct count at a time.
+    Plays are dealt out by listener once, to count equal rows and then pairs. What concerns
+    tracks follows from the rows per track.
     """
-    table = scratch_path(spark, "distinct-plays")
-    all_plays(spark, root).groupBy("split", "user_id", "track_id", "count").agg(F.count(F.lit(1)).alias("n")).write.parquet(table)
-    rows = spark.read.parquet(table)
+    plays = all_plays(spark, root)
     some = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
-    counts = flag_known_tracks(rows, read_catalogue(spark, root)).groupBy("split").agg(
-        F.sum("n").alias("n_rows"),
-        some(F.col("track_id").isNull()).alias("n_null_track"),
-        some(F.col("count").isNull()).alias("n_null_count"),
-        some(F.col("count") < 1).alias("n_bad_count"),
+    pair = ["split", "user_id", "_salt", "track_id"]
+    rows = gathered(plays, "user_id", "track_id", plays.count()).groupBy(*pair, "count").agg(F.count(F.lit(1)).alias("n"))
+    pairs = rows.groupBy(*pair).agg(
+        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_different"), F.max("count").alias("max_count"),
+        some(F.col("count").isNull()).alias("n_null_count"), some(F.col("count") < 1).alias("n_bad_count"),
         some(F.col("count") == 1).alias("n_count_one"),
-        F.max("count").alias("max_count"),
-        (F.sum("n") - F.count(F.lit(1))).alias("n_repeated_rows"),
+    )
+    counts = pairs.groupBy("split").agg(
+        F.sum("n_rows").alias("n_rows"), F.count("track_id").alias("n_pairs"),
+        *[F.sum(c).alias(c) for c in ("n_null_count", "n_bad_count", "n_count_one")],
+        F.max("max_count").alias("max_count"), (F.sum("n_rows") - F.sum("n_different")).alias("n_repeated_rows"),
+    )
+    users = plays.select("split", "user_id").distinct().groupBy("split").agg(F.count("user_id").alias("n_users"))
+    by_track = plays.groupBy("split", "track_id").agg(F.count(F.lit(1)).alias("n"))
+    tracks = flag_known_tracks(by_track, read_catalogue(spark, root)).groupBy("split").agg(
+        F.count("track_id").alias("n_tracks"), some(F.col("track_id").isNull()).alias("n_null_track"),
         some(F.col("track_id").isNotNull() & ~F.col("_known_track")).alias("n_unknown_track"),
     )
-    for name, columns in (("n_pairs", ["user_id", "track_id"]), ("n_users", ["user_id"]), ("n_tracks", ["track_id"])):
-        distinct = rows.select("split", *columns).where(F.col(columns[-1]).isNotNull()).distinct()
-        counts = counts.join(distinct.groupBy("split").agg(F.count(F.lit(1)).alias(name)), "split", "left")
-    return counts.select(
-        "split", "n_rows", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_pairs", "n_users", "n_tracks")],
-        "n_null_track", "n_null_count", "n_bad_count", "n_count_one", "max_count", "n_repeated_rows", "n_unknown_track",
+    return counts.join(users, "split").join(tracks, "split").select(
+        "split", "n_rows", "n_pairs", "n_users", "n_tracks", "n_null_track", "n_null_count", "n_bad_count", "n_count_one",
+        "max_count", "n_repeated_rows", "n_unknown_track",
     )
 
 
 def split_overlap_check(spark: SparkSession, root: str) -> DataFrame:
     """Listener-track pairs found in training and in a held-out split, with row counts
-    on both sides: answers leaked into training."""
+    on both sides: answers leaked into training.
+
+    Training plays are first reduced to held-out listeners, a short list next to their pairs.
+    """
     held = (
         read_plays(spark, root, "validation").withColumn("split", F.lit("validation"))
         .unionByName(read_plays(spark, root, "test").withColumn("split", F.lit("test")))
@@ -208,8 +214,11 @@ def split_overlap_check(spark: SparkSession, root: str) -> DataFrame:
     )
     held_pairs = held.select("user_id", "track_id").distinct()
     _, pairs_bytes = estimated_bytes(held_pairs, "user_id", "track_id")
+    held_users = held_pairs.select("user_id").distinct()
+    _, users_bytes = estimated_bytes(held_users, "user_id")
+    plays = read_plays(spark, root, "train").where(F.col("track_id").isNotNull()).select("user_id", "track_id")
     train = skew_join(
-        read_plays(spark, root, "train").where(F.col("track_id").isNotNull()).select("user_id", "track_id"),
+        skew_join(plays, held_users, ["user_id"], "left_semi", hot_key="user_id", small_bytes=users_bytes),
         held_pairs, ["user_id", "track_id"], "left_semi", hot_key="user_id", small_bytes=pairs_bytes,
     ).groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("n_train_rows"))
     return held.join(train, ["user_id", "track_id"]).select(

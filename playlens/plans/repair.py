@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators.lookup import estimated_bytes, lookup_join
-from playlens.operators.prepare import catalogue_keys, quarantine_reason
+from playlens.operators.lookup import estimated_bytes, gathered, lookup_join
+from playlens.operators.prepare import catalogue_keys, quarantine_reason, unknown_tracks
 from playlens.plans.preparation import all_plays
 from playlens.session import scratch_path
 from playlens.sources.sinks import publish, publish_outcomes
@@ -53,10 +53,11 @@ def mend_ids(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     keys = catalogue_keys(catalogue)
     forms = (keys.groupBy(folded("_cat_key").alias("_form"))
              .agg(F.min("_cat_key").alias("_only"), F.count(F.lit(1)).alias("_ids")).where("_ids = 1").drop("_ids"))
-    _, size = estimated_bytes(keys, "_cat_key")
-    found = lookup_join(plays, "track_id", keys.withColumn("_exact", F.lit(True)), "_cat_key", ["_exact"], est_bytes=size)
-    found = lookup_join(found.withColumn("_form_here", folded("track_id")), "_form_here", forms, "_form", ["_only"], est_bytes=2 * size)
-    mended = F.when(F.col("_exact"), F.col("track_id")).otherwise(F.col("_only"))
+    # Few ids need mending, so plays are looked up in those and not in the whole catalogue.
+    odd = unknown_tracks(plays, catalogue).withColumn("_form_here", folded("_unknown")).join(forms, F.col("_form_here") == F.col("_form"), "left")
+    odd = odd.select("_unknown", "_only", F.lit(True).alias("_odd"))
+    found = lookup_join(plays, "track_id", odd, "_unknown", ["_only", "_odd"], est_bytes=2 * estimated_bytes(odd, "_unknown")[1])
+    mended = F.when(F.col("_odd"), F.col("_only")).otherwise(F.col("track_id"))
     return found.select("split", folded("user_id").alias("user_id"), F.coalesce(mended, F.col("track_id")).alias("track_id"), "count",
                         mended.isNotNull().alias("known"))
 
@@ -66,14 +67,16 @@ def repair(spark: SparkSession, root: str, out_dir: str, mode: str = "error") ->
     under the names other jobs read, and unusable rows with split and reason to ``quarantine``.
 
     Of a pair's rows the latest split counts (train, validation, test), and there the highest
-    count, since play counts only grow. Both come from one maximum, which tasks take before
-    the shuffle, so a listener with very many rows is small by then.
+    count, since play counts only grow. Both come from one maximum. Rows are dealt out by
+    listener, one with very many rows by track too.
     """
-    checked = mend_ids(all_plays(spark, root), read_catalogue(spark, root)).withColumn("reason", quarantine_reason(F.col("known"))).drop("known")
+    plays = all_plays(spark, root)
+    checked = mend_ids(plays, read_catalogue(spark, root)).withColumn("reason", quarantine_reason(F.col("known"))).drop("known")
     publish(spark, checked.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine", mode=mode)
     order = F.array(*[F.lit(split) for split in PLAY_SPLITS])
     latest = F.max(F.struct(F.array_position(order, F.col("split")).alias("place"), "count")).alias("last")
-    clean = checked.where(F.col("reason").isNull()).groupBy("user_id", "track_id").agg(latest)
+    clean = gathered(checked.where(F.col("reason").isNull()), "user_id", "track_id", plays.count())
+    clean = clean.groupBy("user_id", "_salt", "track_id").agg(latest)
     clean = clean.select(F.element_at(order, F.col("last.place").cast("int")).alias("split"), "user_id", "track_id", F.col("last.count").alias("count"))
     columns = ["user_id", "track_id", "count"]
     publish_outcomes(spark, clean, "split", {split: table_path(out_dir, name) for split, name in PLAY_SPLITS.items()},

@@ -2,6 +2,7 @@
 samples and display lists."""
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -185,7 +186,19 @@ def test_quick_fit_has_a_vector_for_every_id(spark, tmp_path):
 
 
 def test_blocks_follow_from_the_input():
-    assert [blocks_for(n) for n in (0, 20_000_000, 20_000_001)] == [10, 10, 11]
+    assert [blocks_for(n) for n in (0, 20_000_000, 20_000_001)] == [10, 10, 10]
+    assert [blocks_for(n) for n in (300_000_000, 300_000_001)] == [10, 11]
+
+
+def test_a_sweep_lets_go_of_the_models_it_has_saved(spark, tmp_path):
+    _clusters(spark, tmp_path)
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached().keySet())
+    training.train_sweep(spark, str(tmp_path), str(tmp_path / "store"), models=["als_50_1_5", "als_50_20_5"], num_blocks=2)
+    deadline = time.monotonic() + 20  # Spark removes them in the background
+    while set(cached().keySet()) - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not set(cached().keySet()) - before
 
 
 def test_smoke_run_measures_a_precision_on_a_large_sample(spark, tmp_path):
