@@ -186,7 +186,8 @@ def test_quick_fit_has_a_vector_for_every_id(spark, tmp_path):
 
 
 def test_blocks_follow_from_the_input():
-    assert [blocks_for(n) for n in (0, 20_000_000, 20_000_001)] == [10, 10, 10]
+    assert [blocks_for(n) for n in (0, 20_000_000, 20_000_001)] == [4, 4, 4]
+    assert [blocks_for(n) for n in (120_000_000, 120_000_001)] == [4, 5]
     assert [blocks_for(n) for n in (300_000_000, 300_000_001)] == [10, 11]
 
 
