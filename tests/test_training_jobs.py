@@ -206,3 +206,18 @@ def test_smoke_run_measures_a_precision_on_a_large_sample(spark, tmp_path):
     _clusters(spark, tmp_path)
     row = training.sampled_smoke_run(spark, str(tmp_path), fraction=0.5, k=5).first()
     assert row["n_train_rows"] > 50 and row["n_users"] > 30 and 0 < row["precision_at_k"] <= 1
+
+
+def test_a_fit_reads_stored_ratings(spark, tmp_path, monkeypatch):
+    _clusters(spark, tmp_path)
+    seen = []
+
+    def fit(ratings, config, **options):
+        seen.append(ratings)
+        return fit_als(ratings, config, **options)
+
+    monkeypatch.setattr(training, "fit_als", fit)
+    training.als_quick_fit(spark, str(tmp_path))
+    assert not any("plays_train" in file for file in seen[0].inputFiles())
+    expected = encoding.encoded_training(spark, str(tmp_path))
+    assert sorted(map(tuple, seen[0].collect())) == sorted(map(tuple, expected.collect()))
