@@ -221,3 +221,21 @@ def test_a_fit_reads_stored_ratings(spark, tmp_path, monkeypatch):
     assert not any("plays_train" in file for file in seen[0].inputFiles())
     expected = encoding.encoded_training(spark, str(tmp_path))
     assert sorted(map(tuple, seen[0].collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_large_inputs_are_fitted_one_model_at_a_time(spark, tmp_path, monkeypatch):
+    _clusters(spark, tmp_path)
+    running, most = [], []
+
+    def fit(ratings, config, **options):
+        running.append(config)
+        most.append(len(running))
+        try:
+            return fit_als(ratings, config, **options)
+        finally:
+            running.remove(config)
+
+    monkeypatch.setattr(training, "fit_als", fit)
+    monkeypatch.setattr(training, "ROWS_AT_ONCE", 10)
+    training.train_sweep(spark, str(tmp_path), f"{tmp_path}/store", models=["als_50_1_5", "als_50_20_5"])
+    assert most == [1, 1]
