@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from playlens.llm.tokens import Encoder, tokenizer_path
+from playlens.llm.tokens import Encoder, slices, tokenizer_path
 
 #: Characters that lower-casing, normal forms, white space or special tokens make hard to cut between.
 PIECES = [*"aAbIiK.,!'\"-_ \n\t0<>|      ", "İ", "ı", "ß", "̇", "́", "é", "\xa0", " ", "\x85", "中", "🙂", "Σ", "ς", "​", "\x1c", "'s",
@@ -31,3 +31,10 @@ def test_ids_are_those_of_the_plain_call(monkeypatch, name, special_as_text):
 def test_no_texts():
     ids, bounds = Encoder(tokenizer_path("word_bpe_49k.json")).encode(pa.array([], pa.string()), end=1)
     assert len(ids) == 0 and bounds.tolist() == [0]
+
+
+def test_parts_hold_as_much_text_as_asked():
+    batch = pa.record_batch({"text": [*["x" * 100] * 50, None]})
+    parts = list(slices(batch, "text", 1000))
+    assert max(part.num_rows for part in parts) == 10
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
